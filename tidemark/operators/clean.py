@@ -21,7 +21,8 @@ from tidemark.functions import (
     month_full_name,
     strip_commas,
 )
-from tidemark.schemas import FEED_COLUMNS, MEASURE_COLUMNS, PERIOD_COLUMNS
+from tidemark.functions import sqltext as S
+from tidemark.schemas import DERIVED_COLUMNS, FEED_COLUMNS, MEASURE_COLUMNS, PERIOD_COLUMNS
 
 
 def select_columns(df: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
@@ -88,35 +89,48 @@ def month_name(df: DataFrame, columns: list[str] = PERIOD_COLUMNS) -> DataFrame:
     return df.withColumns({f"{c}_in_months": month_full_name(F.col(c)) for c in columns})
 
 
+def _kept_sql(df: DataFrame, drop_nan: bool) -> str:
+    missing = " OR ".join(S.cell_missing(c, df.schema[c].dataType) for c in FEED_COLUMNS)
+    kept = f"NOT ({missing})"
+    if drop_nan:
+        nan_any = " OR ".join(S.reads_nan(m) for m in MEASURE_COLUMNS)
+        kept = f"{kept} AND NOT ({nan_any})"
+    return kept
+
+
+def _cleaned_projection(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Commas, lenient dates, years and month names over the 24 selected columns, as one projection."""
+    exprs = []
+    for c in FEED_COLUMNS:
+        if c == "city":
+            exprs.append("regexp_replace(`city`, ',', '') AS `city`")
+        elif c in PERIOD_COLUMNS:
+            exprs.append(f"{S.lenient_date_of(c, df.schema[c].dataType)} AS `{c}`")
+        else:
+            exprs.append(S.quote(c))
+    dated = df.selectExpr(*exprs, *(extra or []))
+    derived = [f"year(`{c}`) AS `{c}_in_years`" for c in PERIOD_COLUMNS] + [
+        f"date_format(`{c}`, 'MMMM') AS `{c}_in_months`" for c in PERIOD_COLUMNS
+    ]
+    return dated.selectExpr("*", *derived)
+
+
 def clean_feed(df: DataFrame, drop_nan: bool = False) -> DataFrame:
     """The whole cleaning, in order: select, drop incomplete rows, strip commas, dates, years, months.
 
     Missing cells are tested on the selected text before commas are removed, so a city
     of ',' becomes '' and stays while an originally empty city drops the row. With
     ``drop_nan`` a measure reading NaN also drops the row, as it does under type inference.
+    The whole cleaning is one filter and one projection, both inside generated code.
     """
-    out = select_columns(df)
-    out = drop_null_rows(out, FEED_COLUMNS)
-    if drop_nan:
-        out = drop_nan_measures(out)
-    return (
-        out.transform(strip_city_commas)
-        .transform(cast_dates)
-        .transform(extract_year)
-        .transform(month_name)
-    )
+    selected = select_columns(df)
+    kept = selected.filter(F.expr(_kept_sql(selected, drop_nan)))
+    return _cleaned_projection(kept)
 
 
 def kept_by_cleaning(df: DataFrame, drop_nan: bool = False) -> Column:
     """Predicate over raw feed rows: true for rows the cleaning keeps."""
-    keep = ~any_missing(df, FEED_COLUMNS)
-    if drop_nan:
-        nan_any = reduce(
-            lambda a, b: a | b,
-            [F.coalesce(F.isnan(double_from_text(F.col(m).cast("string"))), F.lit(False)) for m in MEASURE_COLUMNS],
-        )
-        keep = keep & ~nan_any
-    return keep
+    return F.expr(_kept_sql(df, drop_nan))
 
 
 def cleaning_verdicts(feed: DataFrame, drop_nan: bool = True) -> DataFrame:
@@ -125,10 +139,6 @@ def cleaning_verdicts(feed: DataFrame, drop_nan: bool = True) -> DataFrame:
     Nothing is filtered, so one pass can count dropped rows alongside the kept ones.
     """
     selected = select_columns(feed)
-    return (
-        selected.withColumn("_kept", kept_by_cleaning(selected, drop_nan))
-        .transform(strip_city_commas)
-        .transform(cast_dates)
-        .transform(extract_year)
-        .transform(month_name)
+    return _cleaned_projection(selected, extra=[f"{_kept_sql(selected, drop_nan)} AS `_kept`"]).select(
+        *FEED_COLUMNS, *DERIVED_COLUMNS, "_kept"
     )

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions import int_from_text, lenient_date_from_text
+from tidemark.functions import sqltext as S
 from tidemark.schemas import PERIOD_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA
 from tidemark.sources.stage import PARQUET_PATTERN, Stage, is_selected
 
@@ -49,45 +49,37 @@ _TS_TYPES = ("timestamp", "timestamp_ntz", "timestamp_ltz", "datetime")
 ERROR_FIELDS = ["column_name", "value", "expected_type", "reason"]
 
 
-def _error(column: Column | str, value: Column, expected: Column | str, reason: Column | str) -> Column:
-    as_col = lambda v: v if isinstance(v, Column) else F.lit(v)
-    return F.struct(
-        as_col(column).cast("string").alias("column_name"),
-        value.cast("string").alias("value"),
-        as_col(expected).cast("string").alias("expected_type"),
-        as_col(reason).cast("string").alias("reason"),
-    )
+def _error_sql(column: str, value: str, expected: str, reason: str) -> str:
+    return (f"named_struct('column_name', CAST({column} AS STRING), 'value', CAST({value} AS STRING), "
+            f"'expected_type', CAST({expected} AS STRING), 'reason', CAST({reason} AS STRING))")
+
+
+def _in(t: str, names: tuple[str, ...]) -> str:
+    return f"{t} IN ({', '.join(repr(n) for n in names)})"
 
 
-def _verdict(src_type: Column, target: T.DataType) -> Column:
+def _verdict_sql(src_type: str, target: T.DataType) -> str:
     """How a file column of ``src_type`` reaches ``target``: ok, parse, truncate or bad."""
-    t = F.lower(src_type)
+    t = f"lower({src_type})"
     if isinstance(target, T.StringType):
-        return F.lit("ok")
+        return "'ok'"
     if isinstance(target, T.IntegerType):
-        return (
-            F.when(t.isin(*_INT_TYPES), "ok")
-            .when(t.isin(*_WIDE_INT_TYPES, *_FLOAT_TYPES, "decimal", "string"), "parse")
-            .otherwise("bad")
-        )
+        return (f"CASE WHEN {_in(t, _INT_TYPES)} THEN 'ok' "
+                f"WHEN {_in(t, _WIDE_INT_TYPES + _FLOAT_TYPES + ('decimal', 'string'))} THEN 'parse' ELSE 'bad' END")
     if isinstance(target, T.DoubleType):
-        return F.when(t.isin(*_NUMERIC_TYPES), "ok").when(t == "string", "parse").otherwise("bad")
+        return f"CASE WHEN {_in(t, _NUMERIC_TYPES)} THEN 'ok' WHEN {t} = 'string' THEN 'parse' ELSE 'bad' END"
     if isinstance(target, T.DateType):
-        return (
-            F.when(t == "date", "ok").when(t == "string", "parse").when(t.isin(*_TS_TYPES), "truncate").otherwise("bad")
-        )
+        return (f"CASE WHEN {t} = 'date' THEN 'ok' WHEN {t} = 'string' THEN 'parse' "
+                f"WHEN {_in(t, _TS_TYPES)} THEN 'truncate' ELSE 'bad' END")
     if isinstance(target, T.TimestampNTZType):
-        return F.when(t.isin(*_TS_TYPES, "date"), "ok").when(t == "string", "parse").otherwise("bad")
-    return F.when(t == F.lit(target.simpleString()), "ok").otherwise("bad")
+        return f"CASE WHEN {_in(t, _TS_TYPES + ('date',))} THEN 'ok' WHEN {t} = 'string' THEN 'parse' ELSE 'bad' END"
+    return f"CASE WHEN {t} = '{target.simpleString()}' THEN 'ok' ELSE 'bad' END"
 
 
-def _named_like(c: str):
-    """Element predicate: a schema field whose name equals ``c`` ignoring case."""
-    return lambda f: F.lower(f["name"]) == F.lit(c)
-
-
-def _named_exactly(c: str):
-    return lambda f: f["name"] == F.lit(c)
+def _match_sql(c: str, mode: str) -> str:
+    """The first file column bound to table column ``c``, as a (name, type) struct or null."""
+    test = f"lower(f.name) = '{c}'" if mode == BY_NAME else f"f.name = '{c}'"
+    return f"get(filter(file_schema, f -> {test}), 0)"
 
 
 def file_plan(files: DataFrame, mode: str = BY_NAME, pattern: str = PARQUET_PATTERN) -> DataFrame:
@@ -95,93 +87,103 @@ def file_plan(files: DataFrame, mode: str = BY_NAME, pattern: str = PARQUET_PATT
 
     Small (one row per file) and computed from the listing alone.
     """
-    schema = F.col("file_schema")
-    cols: list[Column] = [
-        "file_id", "path", "modified_at",
-        is_selected(pattern).alias("selected"),
-        schema.isNotNull().alias("has_schema"),
-    ]
-    errors: list[Column] = [
-        F.when(schema.isNull(), _error(F.lit(None), F.lit(None), F.lit(None), "unreadable Parquet footer"))
-    ]
+    selected = f"path RLIKE {S.literal(pattern)}"
+    matched = files.selectExpr(
+        "file_id", "path", "modified_at", "file_schema",
+        f"{selected} AS selected", "file_schema IS NOT NULL AS has_schema",
+        *[f"{_match_sql(c, mode)} AS `_m_{c}`" for c in TABLE_COLUMNS],
+    )
+    cols = ["file_id", "path", "modified_at", "selected", "has_schema"]
+    errors = [f"CASE WHEN file_schema IS NULL THEN {_error_sql('NULL', 'NULL', 'NULL', repr('unreadable Parquet footer'))} END"]
     if mode == BY_NAME:
-        lowered = F.transform(schema, lambda f: F.lower(f["name"]))
-        dupes = F.array_distinct(F.filter(lowered, lambda n: F.size(F.filter(lowered, lambda m: m == n)) > 1))
+        lowered = "transform(file_schema, f -> lower(f.name))"
+        dupes = f"array_distinct(filter({lowered}, n -> size(filter({lowered}, m -> m = n)) > 1))"
         errors.append(
-            F.when(F.size(dupes) > 0, _error(F.array_join(dupes, ","), F.lit(None), F.lit(None),
-                                             "column names differ only by case"))
+            f"CASE WHEN size({dupes}) > 0 THEN "
+            f"{_error_sql(f'array_join({dupes}, {chr(39)},{chr(39)})', 'NULL', 'NULL', repr('column names differ only by case'))} END"
         )
     for field in TABLE_SCHEMA.fields:
-        c = field.name
-        match = F.filter(schema, _named_like(c) if mode == BY_NAME else _named_exactly(c))
-        src = F.get(match, 0)
-        verdict = F.when(src.isNull(), F.lit("absent")).otherwise(_verdict(src["type"], field.dataType))
-        cols += [src["name"].alias(f"_src_{c}"), src["type"].alias(f"_typ_{c}"), verdict.alias(f"_how_{c}")]
+        c, target = field.name, field.dataType
+        m = f"`_m_{c}`"
+        verdict = f"CASE WHEN {m} IS NULL THEN 'absent' ELSE {_verdict_sql(f'{m}.type', target)} END"
+        if c in PERIOD_COLUMNS:
+            cols.append(f"{verdict} AS `_how_{c}`")
         if mode == BY_NAME:
+            kind = repr(target.simpleString())
             errors.append(
-                F.when(
-                    verdict == "truncate",
-                    _error(c, F.lit(None), field.dataType.simpleString(), F.concat(src["type"], F.lit(" does not load into date"))),
-                ).when(
-                    verdict == "bad",
-                    _error(c, F.lit(None), field.dataType.simpleString(), F.concat(src["type"], F.lit(" is not convertible"))),
-                )
+                f"CASE WHEN ({verdict}) = 'truncate' THEN "
+                f"{_error_sql(repr(c), 'NULL', kind, f'concat({m}.type, {chr(39)} does not load into date{chr(39)})')} "
+                f"WHEN ({verdict}) = 'bad' THEN "
+                f"{_error_sql(repr(c), 'NULL', kind, f'concat({m}.type, {chr(39)} is not convertible{chr(39)})')} END"
             )
-    file_errors = F.when(is_selected(pattern), F.array_compact(F.array(*errors))).otherwise(F.array())
-    return files.select(*cols, file_errors.alias("file_errors"))
+    # Bindings travel as two arrays (file column name and type per table column) so a
+    # record joined with its file's plan stays narrow enough for generated code.
+    cols.append(f"array({', '.join(f'`_m_{c}`.name' for c in TABLE_COLUMNS)}) AS _src")
+    cols.append(f"array({', '.join(f'`_m_{c}`.type' for c in TABLE_COLUMNS)}) AS _typ")
+    file_errors = f"CASE WHEN selected THEN array_compact(array({', '.join(errors)})) ELSE array() END"
+    return matched.selectExpr(*cols, f"{file_errors} AS file_errors")
 
 
-def _from_value(text: Column, target: T.DataType) -> Column:
+def _value_sql(text: str, target: T.DataType) -> str:
     """Convert a record value's text to a table type; null when it does not convert."""
     if isinstance(target, T.IntegerType):
-        as_double = text.try_cast("double")
-        whole = F.when(
-            (as_double == F.floor(as_double)) & (F.abs(as_double) <= F.lit(2147483647)), as_double.cast("int")
-        )
-        return F.coalesce(int_from_text(text), whole)
+        d = f"try_cast({text} AS DOUBLE)"
+        whole = f"CASE WHEN {d} = floor({d}) AND abs({d}) <= 2147483647 THEN CAST({d} AS INT) END"
+        return f"coalesce({S.int_from_text(text)}, {whole})"
     if isinstance(target, T.DoubleType):
-        return text.try_cast("double")
+        return f"try_cast({text} AS DOUBLE)"
     if isinstance(target, T.DateType):
-        return lenient_date_from_text(text)
+        return S.lenient_date(text)
     if isinstance(target, T.TimestampNTZType):
-        return text.try_cast("timestamp_ntz")
-    return text.cast(target)
+        return f"try_cast({text} AS TIMESTAMP_NTZ)"
+    return f"CAST({text} AS {target.simpleString().upper()})"
 
 
 def conform_records(records: DataFrame, plan: DataFrame) -> DataFrame:
     """Records of files with a schema, converted to the 28 table types.
 
     Adds ``cell_errors`` (present values that did not convert), ``truncated``
-    (timestamps cut to dates) and ``errors``, one entry per failing cell.
+    (timestamps cut to dates) and ``errors``, one slot per column that is null where
+    the cell converted. Each record is parsed once and each bound value looked up
+    once; the conversions then read plain columns. No higher-order functions are
+    used, so the projections stay inside generated code.
     """
     joined = records.join(plan.filter(F.col("has_schema")), "file_id")
-    m = F.from_json(F.col("record"), _RECORD_MAP)
-    parsed = joined.withColumn("_m", m)
-    out: list[Column] = ["file_id", "path", "row_index"]
-    failures: list[Column] = [
-        F.when(F.col("_m").isNull() & F.col("record").isNotNull(),
-               _error(F.lit(None), F.col("record"), F.lit(None), "record is not a JSON object"))
-    ]
-    truncations: list[Column] = []
-    for field in TABLE_SCHEMA.fields:
-        c = field.name
-        raw = F.when(F.col(f"_src_{c}").isNotNull(), F.col("_m")[F.col(f"_src_{c}")])
-        value = _from_value(raw, field.dataType)
-        out.append(value.alias(c))
+    parsed = joined.selectExpr(
+        "file_id", "path", "row_index", "record", "_typ", "_how_period_begin", "_how_period_end",
+        f"from_json(record, '{_RECORD_MAP.simpleString()}') AS _m", "_src",
+    )
+    raws = parsed.selectExpr(
+        "file_id", "path", "row_index", "record", "_typ", "_how_period_begin", "_how_period_end",
+        "_m IS NULL AS _unparsed",
+        *[f"CASE WHEN _src[{i}] IS NOT NULL THEN _m[_src[{i}]] END AS `_r{i}`" for i in range(len(TABLE_COLUMNS))],
+    )
+    values, failures, truncations = [], [], []
+    for i, field in enumerate(TABLE_SCHEMA.fields):
+        c, target = field.name, field.dataType
+        raw = f"`_r{i}`"
+        value = _value_sql(raw, target)
+        values.append(f"{value} AS `{c}`")
+        kind = target.simpleString()
         failures.append(
-            F.when(raw.isNotNull() & value.isNull(),
-                   _error(c, raw, field.dataType.simpleString(), F.concat(F.lit("cannot convert "), F.col(f"_typ_{c}"),
-                                                                          F.lit(" value to " + field.dataType.simpleString()))))
+            f"CASE WHEN {raw} IS NOT NULL AND ({value}) IS NULL THEN "
+            f"{_error_sql(repr(c), raw, repr(kind), f'concat({chr(39)}cannot convert {chr(39)}, _typ[{i}], {chr(39)} value to {kind}{chr(39)})')} END"
         )
         if c in PERIOD_COLUMNS:
-            truncations.append(F.when((F.col(f"_how_{c}") == "truncate") & raw.isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-    errors = F.array_compact(F.array(*failures))
-    truncated = truncations[0] + truncations[1]
-    return parsed.select(
-        *out,
-        F.size(errors).cast("int").alias("cell_errors"),
-        truncated.cast("int").alias("truncated"),
-        errors.alias("errors"),
+            truncations.append(f"CASE WHEN `_how_{c}` = 'truncate' AND {raw} IS NOT NULL THEN 1 ELSE 0 END")
+    failures.append(
+        f"CASE WHEN _unparsed AND record IS NOT NULL THEN "
+        f"{_error_sql('NULL', 'record', 'NULL', repr('record is not a JSON object'))} END"
+    )
+    typed = raws.selectExpr(
+        "file_id", "path", "row_index", *values,
+        f"array({', '.join(failures)}) AS errors",
+        f"CAST({' + '.join(truncations)} AS INT) AS truncated",
+    )
+    return typed.selectExpr(
+        "file_id", "path", "row_index", *[S.quote(c) for c in TABLE_COLUMNS],
+        "CAST(" + " + ".join(f"CASE WHEN errors[{k}] IS NULL THEN 0 ELSE 1 END" for k in range(len(failures))) + " AS INT) AS cell_errors",
+        "truncated", "errors",
     )
 
 
@@ -199,11 +201,10 @@ def conform_types(stage: Stage) -> DataFrame:
 
 def extract_fields(records: DataFrame) -> DataFrame:
     """The 28 table fields of every JSON record, looked up by exact name and typed; no file checks."""
-    m = F.from_json(F.col("record"), _RECORD_MAP)
-    parsed = records.withColumn("_m", m)
-    return parsed.select(
+    parsed = records.selectExpr("file_id", "row_index", f"from_json(record, '{_RECORD_MAP.simpleString()}') AS _m")
+    return parsed.selectExpr(
         "file_id", "row_index",
-        *[_from_value(F.col("_m")[F.lit(f.name)], f.dataType).alias(f.name) for f in TABLE_SCHEMA.fields],
+        *[f"{_value_sql(f'_m[{chr(39)}{f.name}{chr(39)}]', f.dataType)} AS `{f.name}`" for f in TABLE_SCHEMA.fields],
     )
 
 
@@ -238,8 +239,10 @@ def load_errors(plan: DataFrame, conformed: DataFrame) -> DataFrame:
     file_level = plan.filter(F.col("selected")).select(
         "path", F.lit(None).cast("bigint").alias("row_index"), F.explode("file_errors").alias("e")
     )
-    cell_level = conformed.filter(F.col("cell_errors") > 0).select(
-        "path", "row_index", F.explode("errors").alias("e")
+    cell_level = (
+        conformed.filter(F.col("cell_errors") > 0)
+        .select("path", "row_index", F.explode("errors").alias("e"))
+        .filter(F.col("e").isNotNull())
     )
     return file_level.unionByName(cell_level).select("path", "row_index", *[F.col(f"e.{f}").alias(f) for f in ERROR_FIELDS])
 
@@ -288,21 +291,17 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
     ``extra_columns``: file columns matching no table column, as spelled (file order);
     ``type_changes``: table columns whose file type differs from the table type (table order).
     """
-    schema = F.col("file_schema")
-    lowered = F.transform(schema, lambda f: F.lower(f["name"]))
-    table_cols = F.array(*[F.lit(c) for c in TABLE_COLUMNS])
-    missing = F.filter(table_cols, lambda c: ~F.array_contains(lowered, c))
-    extra = F.transform(F.filter(schema, lambda f: ~F.array_contains(table_cols, F.lower(f["name"]))), lambda f: f["name"])
-    changes = []
-    for field in TABLE_SCHEMA.fields:
-        c = field.name
-        src = F.get(F.filter(schema, _named_like(c)), 0)
-        changes.append(F.when(src.isNotNull() & (F.lower(src["type"]) != F.lit(field.dataType.simpleString())), F.lit(c)))
-    return files.filter(schema.isNotNull()).select(
+    table_cols = f"array({', '.join(repr(c) for c in TABLE_COLUMNS)})"
+    lowered = "transform(file_schema, f -> lower(f.name))"
+    changes = ", ".join(
+        f"CASE WHEN lower({_match_sql(f.name, BY_NAME)}.type) <> '{f.dataType.simpleString()}' THEN '{f.name}' END"
+        for f in TABLE_SCHEMA.fields
+    )
+    return files.filter(F.col("file_schema").isNotNull()).selectExpr(
         "path",
-        missing.alias("missing_columns"),
-        extra.alias("extra_columns"),
-        F.array_compact(F.array(*changes)).alias("type_changes"),
+        f"filter({table_cols}, c -> NOT array_contains({lowered}, c)) AS missing_columns",
+        f"transform(filter(file_schema, f -> NOT array_contains({table_cols}, lower(f.name))), f -> f.name) AS extra_columns",
+        f"array_compact(array({changes})) AS type_changes",
     )
 
 

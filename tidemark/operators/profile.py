@@ -13,59 +13,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_missing, is_present, lenient_date_from_text
+from tidemark.functions import sqltext as S
 from tidemark.schemas import FEED_COLUMNS, PERIOD_COLUMNS, TABLE_COLUMNS
 
 
 def feed_null_profile(feed: DataFrame) -> DataFrame:
-    """Per feed column: all rows, missing cells, 'NA' cells, 'NaN' cells and blank cells."""
+    """Per feed column: all rows, missing cells, 'NA' cells, 'NaN' cells and blank cells.
+
+    The feed is unpivoted into (column, cell) pairs and counted per column, so the
+    aggregate stays narrow (four counters) however wide the feed is, and partial
+    aggregation leaves one row per column and task to shuffle.
+    """
     names = feed.columns
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
-    for i, name in enumerate(names):
-        c = F.col(name).cast("string")
-        aggs += [
-            F.count_if(is_missing(c)).alias(f"c{i}_missing_cells"),
-            F.count_if(c == F.lit("NA")).alias(f"c{i}_na_cells"),
-            F.count_if(c == F.lit("NaN")).alias(f"c{i}_nan_cells"),
-            F.count_if(is_present(c) & (F.regexp_replace(c, r"\s", "") == F.lit(""))).alias(f"c{i}_blank_cells"),
-        ]
-    row = feed.agg(*aggs)
-    fields = ["missing_cells", "na_cells", "nan_cells", "blank_cells"]
-    entries = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.col("total_rows"),
-            *[F.col(f"c{i}_{f}").alias(f) for f in fields],
-        )
-        for i, name in enumerate(names)
-    ]
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    cells = feed.select(*[F.col(c).cast("string").alias(c) for c in names]).unpivot(
+        [], names, "column_name", "cell"
+    )
+    cell = F.col("cell")
+    counts = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(is_missing(cell)).alias("missing_cells"),
+        F.count_if(cell == F.lit("NA")).alias("na_cells"),
+        F.count_if(cell == F.lit("NaN")).alias("nan_cells"),
+        F.count_if(is_present(cell) & (F.regexp_replace(cell, r"\s", "") == F.lit(""))).alias("blank_cells"),
+    )
+    position = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("column_name")).cast("int")
+    return counts.select(position.alias("position"), "column_name", "total_rows", "missing_cells",
+                         "na_cells", "nan_cells", "blank_cells")
 
 
 def drop_reason_counts(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
     """Per selected column: rows where it is missing, and rows where it is the first missing cell.
 
-    The first-missing counts partition the dropped rows, so they sum to the rows the
-    cleaning drops.
+    Each row is tagged with the position of its first missing cell, then the missing
+    flags are unpivoted and counted per column. The first-missing counts partition the
+    dropped rows, so they sum to the rows the cleaning drops.
     """
-    missing = [is_missing(F.col(c).cast("string")) for c in columns]
-    aggs = []
-    for i, c in enumerate(columns):
-        earlier_present = reduce(lambda a, b: a & b, [~m for m in missing[:i]], F.lit(True))
-        aggs += [
-            F.count_if(missing[i]).alias(f"c{i}_rows_missing"),
-            F.count_if(missing[i] & earlier_present).alias(f"c{i}_first_missing"),
-        ]
-    row = feed.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"c{i}_rows_missing").alias("rows_missing"),
-            F.col(f"c{i}_first_missing").alias("first_missing"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    flags = [f"{S.is_missing_text(f'CAST({S.quote(c)} AS STRING)')} AS `{c}`" for c in columns]
+    first = "coalesce(" + ", ".join(
+        f"CASE WHEN {S.is_missing_text(f'CAST({S.quote(c)} AS STRING)')} THEN {i} END" for i, c in enumerate(columns)
+    ) + ", -1) AS _first"
+    tagged = feed.selectExpr(*flags, first)
+    cells = tagged.unpivot(["_first"], columns, "column_name", "missing")
+    position = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name")) - 1
+    per_column = cells.groupBy("column_name").agg(
+        F.count_if(F.col("missing")).alias("rows_missing"),
+        F.count_if(F.col("_first") == position).alias("first_missing"),
+    )
+    return per_column.select("column_name", "rows_missing", "first_missing")
 
 
 def invalid_period_values(feed: DataFrame, columns: list[str] = PERIOD_COLUMNS) -> DataFrame:
@@ -106,13 +100,14 @@ def city_name_variants(feed: DataFrame) -> DataFrame:
 def quarantine(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
     """Feed rows the cleaning drops, as their selected text plus the names of their missing cells."""
     selected = feed.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    missing_names = F.array_compact(F.array(*[F.when(is_missing(F.col(c)), F.lit(c)) for c in columns]))
-    return selected.withColumn("missing_columns", missing_names).filter(F.size("missing_columns") > 0)
+    any_missing = " OR ".join(S.is_missing_text(S.quote(c)) for c in columns)
+    names = ", ".join(f"CASE WHEN {S.is_missing_text(S.quote(c))} THEN '{c}' END" for c in columns)
+    return selected.filter(F.expr(any_missing)).selectExpr("*", f"array_compact(array({names})) AS missing_columns")
 
 
 def dataset_shape(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
     """Row and column counts before and after cleaning, in one pass over the feed."""
-    kept = ~reduce(lambda a, b: a | b, [is_missing(F.col(c).cast("string")) for c in columns])
+    kept = F.expr("NOT (" + " OR ".join(S.is_missing_text(f"CAST({S.quote(c)} AS STRING)") for c in columns) + ")")
     return feed.agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.lit(len(feed.columns)).cast("int").alias("columns_before"),
