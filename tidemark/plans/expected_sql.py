@@ -224,6 +224,8 @@ HAVING count(*) FILTER (WHERE is_seasonally_adjusted = 't') > 0
 
 _ALL = ", ".join(TABLE_COLUMNS)
 
+EMPTY_TABLE = f"SELECT {_ALL} FROM market_stats LIMIT 0"
+
 DEDUPE_REPLAYED_ROWS = f"SELECT DISTINCT {_ALL} FROM market_stats"
 
 LATEST_PER_MARKET = f"""

@@ -164,6 +164,13 @@ def monthly_refresh_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The destination table.
 
+def recreate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A table loaded with ``market_stats`` and then reset: recreated empty, typed, with a new epoch."""
+    name = _table_from_stats(spark, tables_dir, "market_stats_reset")
+    tables.recreate_table(spark, name, new_run_dir(spark, "reset-table"))
+    return spark.table(name)
+
+
 def describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = unique_name("market_stats_view")
     _stats(spark, tables_dir).createOrReplaceTempView(view)

@@ -28,8 +28,10 @@ def write_snapshot(spark: SparkSession, cleaned: DataFrame, path: str) -> None:
 def clean_feed_inferred(spark: SparkSession, feed_path: str, out_dir: str) -> DataFrame:
     """The production transform: read the feed inferring types, clean, overwrite ``out_dir``.
 
-    Inference makes a NaN measure a double NaN, which the cleaning drops like a null.
-    Returns the written rows.
+    Spark's inference is a distributed pass over every input split before the read;
+    a gzip file is one split, so a feed published as one file is typed and parsed by
+    one task each time. Inference makes a NaN measure a double NaN, which the cleaning
+    drops like a null. Returns the written rows.
     """
     feed = read_feed_tsv(spark, feed_path, infer=True)
     write_snapshot(spark, clean.clean_feed(feed), out_dir)
