@@ -109,7 +109,7 @@ def test_output_has_28_columns_in_table_order(spark):
 def test_inferred_read_drops_nan_and_reads_codes_as_numbers(spark, tmp_path):
     df = feed(spark, {}, {"median_ppsf": "NaN", "table_id": "100002"}, {"median_ppsf": "140.0", "table_id": "100003"})
     path = str(tmp_path / "feed")
-    (df.coalesce(1).write.option("sep", "\t").option("header", True).option("compression", "gzip")
+    (df.coalesce(1).write.option("sep", "\t").option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("compression", "gzip")
      .option("emptyValue", "").option("nullValue", "").csv(path))
     typed = read_feed_tsv(spark, path, infer=True)
     assert dict(typed.dtypes)["parent_metro_region_metro_code"] == "int"
@@ -119,12 +119,13 @@ def test_inferred_read_drops_nan_and_reads_codes_as_numbers(spark, tmp_path):
     assert rows[0]["parent_metro_region_metro_code"] == 123
 
 
-def test_string_read_keeps_leading_zeros(spark, tmp_path):
+def test_string_read_keeps_leading_zeros_and_spaces(spark, tmp_path):
     path = str(tmp_path / "feed")
-    (feed(spark, {}).coalesce(1).write.option("sep", "\t").option("header", True)
+    (feed(spark, {"city": " Town A "}).coalesce(1).write.option("sep", "\t").option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("compression", "gzip").csv(path))
     rows = clean.clean_feed(read_feed_tsv(spark, path)).collect()
     assert rows[0]["parent_metro_region_metro_code"] == "00123"
+    assert rows[0]["city"] == " Town A "
 
 
 def test_quarantine_and_kept_rows_account_for_the_feed(spark):

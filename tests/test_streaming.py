@@ -137,7 +137,7 @@ def test_streaming_clean_equals_batch_clean(spark):
     run = new_run_dir(spark, "feed-stream-test")
 
     def land_wave(k, part):
-        (part.coalesce(1).write.option("sep", "\t").option("header", True).option("compression", "gzip")
+        (part.coalesce(1).write.option("sep", "\t").option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("compression", "gzip")
          .option("emptyValue", "").option("nullValue", "").csv(f"{run}/landing/wave-{k}"))
 
     rows = df.collect()

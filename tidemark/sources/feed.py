@@ -13,7 +13,13 @@ from pyspark.sql import types as T
 
 
 def _reader(spark: SparkSession):
-    return spark.read.option("header", True).option("sep", "\t").option("mode", "PERMISSIVE")
+    return (
+        spark.read.option("header", True)
+        .option("sep", "\t")
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
 
 
 def read_feed_tsv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:

@@ -28,6 +28,8 @@ def feed_file_stream(spark: SparkSession, landing: str, schema: T.StructType = R
         .option("header", True)
         .option("sep", "\t")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("latestFirst", False)
     )
     if max_files_per_trigger:
