@@ -67,3 +67,24 @@ def test_seasonal_factors_average_one(spark, sf001):
     for row in factors.groupBy("property_type_id").agg(F.avg("homes_sold_factor").alias("f"), F.count("m").alias("k")).collect():
         if row["k"] == 12:
             assert abs(row["f"] - 1.0) < 1e-9
+
+
+def test_exact_median_matches_brute_force_with_hot_groups_and_ties(spark):
+    import random
+    import statistics
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(6000):
+        rows.append(("hot", float(rng.randint(0, 300))))
+    for g in ["a", "b", None]:
+        for i in range(rng.randint(1, 40)):
+            rows.append((g, float(rng.choice([1, 2, 2, 3, 5, 8, 13]))))
+    rows.append(("single", 42.0))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["values"], r["median"]) for r in summaries.exact_median(df, ["g"], "v", accuracy=50).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [r[1] for r in rows if r[0] == g]
+        want[g] = (len(vals), float(statistics.median(vals)))
+    assert got == want
