@@ -116,3 +116,27 @@ def test_listing_and_scan(spark, stage):
     records, unreadable = scan_stage(stage)
     assert [r["path"].rsplit("/", 1)[1] for r in unreadable.collect()] == ["truncated.parquet"]
     assert records.count() == 9
+
+
+def test_stage_read_from_real_parquet_files(spark, sf001, tmp_path):
+    from tidemark.sources.stage import stage_from_directory
+
+    prefix = str(tmp_path / "stage")
+    rows = spark.read.parquet(f"{sf001}/market_stats.parquet").select(*TABLE_COLUMNS).limit(20)
+    rows.coalesce(1).write.parquet(f"{prefix}/good")
+    reversed_upper = rows.select(*[F.col(c).alias(c.upper()) for c in reversed(TABLE_COLUMNS)])
+    reversed_upper.coalesce(1).write.parquet(f"{prefix}/shuffled")
+    with_ts = rows.withColumn("period_begin", F.col("period_begin").cast("timestamp"))
+    with_ts.coalesce(1).write.parquet(f"{prefix}/timestamps")
+    # Made-up bytes standing in for a truncated upload.
+    (tmp_path / "stage" / "broken.parquet").write_bytes(b"PAR1 truncated")
+    (tmp_path / "stage" / "notes.txt").write_text("made-up note")
+    stage = stage_from_directory(spark, prefix)
+    table, status, _ = run_load(spark, stage, load.BY_NAME)
+    by_dir = {}
+    for name, row in status.items():
+        by_dir[name if name.endswith((".txt", "broken.parquet")) else row["path"].split("/")[-2]] = row["status"]
+    assert by_dir == {"good": "loaded", "shuffled": "loaded", "timestamps": "skipped",
+                      "broken.parquet": "skipped", "notes.txt": "ignored"}
+    want = sorted(map(tuple, rows.collect()), key=repr)
+    assert sorted(map(tuple, table.collect()), key=repr) == sorted(want * 2, key=repr)

@@ -67,3 +67,105 @@ def scan_stage(stage: Stage, pattern: str = PARQUET_PATTERN) -> tuple[DataFrame,
     readable = stage.files.filter(is_selected(pattern) & F.col("file_schema").isNotNull()).select("file_id", "path")
     records = stage.records.join(readable, "file_id").select("path", "row_index", "record")
     return records, unreadable_files(stage.files, pattern)
+
+
+_FILE_SCHEMA_TYPE = "array<struct<name:string,type:string>>"
+
+
+def _footer_reader():
+    """A self-contained function that reads Parquet footers of a batch of paths on an executor.
+
+    Everything it needs is defined inside it, so it ships to executors by value.
+    """
+
+    def reader(batches):
+        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        def type_name(t) -> str:
+            if pa.types.is_int32(t) or pa.types.is_int16(t) or pa.types.is_int8(t):
+                return "int"
+            if pa.types.is_int64(t):
+                return "bigint"
+            if pa.types.is_float64(t):
+                return "double"
+            if pa.types.is_float32(t):
+                return "float"
+            if pa.types.is_string(t) or pa.types.is_large_string(t):
+                return "string"
+            if pa.types.is_date(t):
+                return "date"
+            if pa.types.is_timestamp(t):
+                return "timestamp" if t.tz is not None else "timestamp_ntz"
+            if pa.types.is_boolean(t):
+                return "boolean"
+            if pa.types.is_decimal(t):
+                return "decimal"
+            return str(t)
+
+        def open_file(path: str):
+            if path.startswith("file:"):
+                return pafs.LocalFileSystem().open_input_file("/" + path[len("file:"):].lstrip("/"))
+            if path.startswith(("s3a://", "s3n://")):
+                path = "s3://" + path.split("://", 1)[1]
+            fs, inner = pafs.FileSystem.from_uri(path)
+            return fs.open_input_file(inner)
+
+        for pdf in batches:
+            schemas = []
+            for path in pdf["path"]:
+                try:
+                    with open_file(path) as handle:
+                        schema = pq.read_schema(handle)
+                    schemas.append([{"name": f.name, "type": type_name(f.type)} for f in schema])
+                except Exception:
+                    schemas.append(None)
+            yield pd.DataFrame({"path": pdf["path"], "file_schema": schemas})
+
+    return reader
+
+
+def stage_from_directory(spark: SparkSession, prefix: str, pattern: str = PARQUET_PATTERN) -> Stage:
+    """A stage read from a folder of objects (any Hadoop-compatible URI).
+
+    The listing comes from Spark's ``binaryFile`` source without reading contents;
+    footers are read on the executors, one task per batch of paths. Records of the
+    readable selected files are read natively, one Spark read per distinct file schema
+    (only paths and schemas reach the driver), and rendered as JSON objects keyed by the
+    file's own column names, with the file's path and row position.
+    """
+    listing = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
+        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    )
+    footers = listing.select("path").mapInPandas(_footer_reader(), f"path string, file_schema {_FILE_SCHEMA_TYPE}")
+    files = listing.join(footers, "path", "left").select(
+        F.xxhash64("path").alias("file_id"), "path", F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        "size_bytes", "modified_at", F.when(F.col("path").rlike(pattern), F.col("file_schema")).alias("file_schema"),
+    )
+    readable = files.filter(F.col("file_schema").isNotNull())
+    groups = readable.groupBy("file_schema").agg(F.collect_list("path").alias("paths")).collect()
+    parts = []
+    for group in groups:
+        names = [f["name"] for f in group["file_schema"]]
+        if len({n.lower() for n in names}) < len(names):
+            continue
+        data = spark.read.parquet(*group["paths"])
+        json_opts = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                     "ignoreNullFields": "false"}
+        parts.append(data.select(
+            F.col("_metadata.file_path").alias("_file_path"),
+            F.col("_metadata.row_index").alias("row_index"),
+            F.to_json(F.struct(*[F.col(f"`{n}`") for n in names]), json_opts).alias("record"),
+        ))
+    if parts:
+        records = parts[0]
+        for p in parts[1:]:
+            records = records.unionByName(p)
+        normalized = F.regexp_replace(F.col("_file_path"), "^file:/+", "file:/")
+        records = records.select(F.xxhash64(normalized).alias("file_id"), "row_index", "record")
+    else:
+        records = spark.createDataFrame([], "file_id bigint, row_index bigint, record string")
+    return Stage(files, records)
