@@ -258,14 +258,17 @@ class LoadResult:
 
 def prepare_load(spark: SparkSession, stage: Stage, run_dir: str, mode: str = BY_NAME,
                  pattern: str = PARQUET_PATTERN) -> LoadResult:
-    """Conform the selected files once into ``run_dir`` and judge every file; nothing is appended yet."""
+    """Conform the selected files once into ``run_dir`` and judge every file; nothing is appended yet.
+
+    ``run_dir`` must be a new folder for this load; existing data there is never replaced.
+    """
     plan = file_plan(stage.files, mode, pattern)
     selected_plan = plan.filter(F.col("selected"))
     conformed_path = f"{run_dir}/conformed"
-    conform_records(stage.records, selected_plan).write.mode("overwrite").parquet(conformed_path)
+    conform_records(stage.records, selected_plan).write.mode("errorifexists").parquet(conformed_path)
     conformed = spark.read.parquet(conformed_path)
     status_path = f"{run_dir}/file_status"
-    file_status(plan, conformed).write.mode("overwrite").parquet(status_path)
+    file_status(plan, conformed).write.mode("errorifexists").parquet(status_path)
     status = spark.read.parquet(status_path)
     good = status.filter(F.col("status") == "loaded").select("file_id")
     loaded = conformed.join(good, "file_id", "left_semi").select(*TABLE_COLUMNS)

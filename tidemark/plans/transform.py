@@ -20,9 +20,13 @@ from tidemark.sources.files import write_parquet
 log = logging.getLogger(__name__)
 
 
-def write_snapshot(spark: SparkSession, cleaned: DataFrame, path: str) -> None:
-    """Replace ``path`` with the cleaned rows as Parquet parts and a ``_SUCCESS`` marker."""
-    write_parquet(cleaned, path, mode="overwrite")
+def write_snapshot(spark: SparkSession, cleaned: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the cleaned rows to ``path`` as Parquet parts and a ``_SUCCESS`` marker.
+
+    The transforms replace the output folder the caller names, as the scheduled job
+    always has; pass ``mode="errorifexists"`` to refuse an existing folder instead.
+    """
+    write_parquet(cleaned, path, mode=mode)
 
 
 def clean_feed_inferred(spark: SparkSession, feed_path: str, out_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def clean_with_quarantine(spark: SparkSession, feed: DataFrame, cleaned_dir: str
     cleaned = clean.clean_feed(feed).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
     write_snapshot(spark, cleaned, cleaned_dir)
     dropped = profile.quarantine(feed).observe(quarantined_obs, F.count(F.lit(1)).alias("rows"))
-    write_parquet(dropped, quarantine_dir, mode="overwrite")
+    write_parquet(dropped, quarantine_dir, mode="errorifexists")
     kept_n, quarantined_n = int(kept_obs.get["rows"]), int(quarantined_obs.get["rows"])
     log.info("kept %d rows, quarantined %d", kept_n, quarantined_n)
     return QuarantineResult(spark.read.parquet(cleaned_dir), spark.read.parquet(quarantine_dir), kept_n, quarantined_n)

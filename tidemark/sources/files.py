@@ -15,8 +15,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Replace ``path`` with Parquet parts and a ``_SUCCESS`` marker."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write Parquet parts and a ``_SUCCESS`` marker to ``path``.
+
+    By default an existing folder is an error; ``mode="overwrite"`` replaces it, which
+    the caller must ask for explicitly.
+    """
     df.write.mode(mode).parquet(path)
 
 
@@ -31,15 +35,16 @@ class LandResult:
     message: str
 
 
-def land_raw(spark: SparkSession, feed: DataFrame, raw_dir: str, mode: str = "overwrite") -> LandResult:
+def land_raw(spark: SparkSession, feed: DataFrame, raw_dir: str, mode: str = "skip") -> LandResult:
     """Keep an uncleaned copy of the feed in the raw zone, as splittable Parquet.
 
-    ``overwrite`` replaces an earlier copy; ``skip`` leaves an existing copy untouched
-    and says so. Values are kept exactly: all columns stay text.
+    ``skip`` (the default) leaves an existing copy untouched and says so; ``overwrite``
+    replaces an earlier copy, when the caller asks for it; ``new`` requires that no copy
+    exists. Values are kept exactly: all columns stay text.
     """
-    if mode not in ("overwrite", "skip"):
+    if mode not in ("overwrite", "skip", "new"):
         raise ValueError(f"unknown land mode {mode!r}")
     if mode == "skip" and path_exists(spark, raw_dir):
         return LandResult(raw_dir, False, f"raw copy already present at {raw_dir}; left untouched")
-    feed.write.mode("overwrite").parquet(raw_dir)
+    feed.write.mode("overwrite" if mode == "overwrite" else "errorifexists").parquet(raw_dir)
     return LandResult(raw_dir, True, f"raw copy written to {raw_dir}")

@@ -123,8 +123,10 @@ def auto_ingest(spark: SparkSession, listing: DataFrame, records: DataFrame, nam
         if batch.isEmpty():
             return
         stage = _batch_stage(batch, records)
-        result = load.prepare_load(spark, stage, f"{work_dir}/batches/{epoch}-{batch_id}", mode, pattern)
+        attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
+        result = load.prepare_load(spark, stage, attempt, mode, pattern)
         write_batch(result.loaded, name, f"{epoch}-{batch_id}")
+        # A batch replayed after a failure rewrites only the folders this stream wrote for it.
         result.status.write.mode("overwrite").parquet(f"{work_dir}/status/{epoch}-{batch_id}")
         for row in result.status.filter(F.col("status") == "skipped").select("path", "errors").collect():
             log.warning("skipped %s with %d errors", row["path"], row["errors"])

@@ -9,6 +9,7 @@ it must remember them for good.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +131,8 @@ def ingest_from_notifications(spark: SparkSession, events: DataFrame, files: Dat
         if notified.isEmpty():
             return
         stage = _batch_stage(notified, records)
-        result = load.prepare_load(spark, stage, f"{work_dir}/batches/{epoch}-{batch_id}", mode, pattern)
+        attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
+        result = load.prepare_load(spark, stage, attempt, mode, pattern)
         write_batch(result.loaded, name, f"{epoch}-{batch_id}")
         result.status.write.mode("overwrite").parquet(f"{work_dir}/status/{epoch}-{batch_id}")
         for row in result.status.filter(F.col("status") == "skipped").select("path", "errors").collect():
