@@ -36,9 +36,15 @@ EVENT_SCHEMA = T.StructType([
 CREATED_PREFIX = "ObjectCreated"
 
 
-def event_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Notifications as they land in ``landing`` (Parquet files, in order of receipt)."""
-    return spark.readStream.schema(EVENT_SCHEMA).option("latestFirst", False).parquet(landing)
+def event_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Notifications as they land in ``landing`` (Parquet files, in order of receipt).
+
+    ``max_files_per_trigger`` bounds a micro-batch, and with it the objects a batch loads.
+    """
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def created_parquet(events: DataFrame, pattern: str = PARQUET_PATTERN) -> DataFrame:
