@@ -108,6 +108,11 @@ def preview_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.preview(_feed(spark, tables_dir), 5)
 
 
+def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaning itself over the feed as text: 58 columns in, 28 out, nothing written."""
+    return clean.clean_feed(_feed(spark, tables_dir))
+
+
 def clean_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dropped rows, written to their own folder next to the kept rows, read back."""
     run = new_run_dir(spark, "quarantine")
