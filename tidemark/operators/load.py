@@ -258,7 +258,7 @@ class LoadResult:
 
 def prepare_load(spark: SparkSession, stage: Stage, run_dir: str, mode: str = BY_NAME,
                  pattern: str = PARQUET_PATTERN) -> LoadResult:
-    """Conform the selected files once into ``run_dir`` and judge every file; nothing is appended yet.
+    """Conform the selected files once into ``run_dir`` and give every file its verdict; nothing is appended yet.
 
     ``run_dir`` must be a new folder for this load; existing data there is never replaced.
     """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The 58 columns of the city market-tracker feed, in the order the feed publishes them.
+# The 58 columns of the housing-market feed by city, in the order the feed publishes them.
 RAW_FEED_COLUMNS: list[str] = [
     "period_begin", "period_end", "period_duration", "region_type", "region_type_id",
     "table_id", "is_seasonally_adjusted", "region", "city", "state", "state_code",
