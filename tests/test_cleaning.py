@@ -168,3 +168,41 @@ def test_lenient_dates_agree_between_expression_forms(spark):
     b = df.selectExpr(f"{sqltext.lenient_date('t')} AS d").collect()
     assert a == b
     assert [r["d"] for r in a] == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), None, None, None, None, None]
+
+
+def test_strip_step_matches_expression(spark):
+    df = feed(spark, {"city": "A, B,, C "})
+    assert clean.strip_city_commas(df).collect()[0]["city"] == "A B C "
+
+
+def test_column_and_sql_conversions_agree(spark):
+    from pyspark.sql import types as T
+
+    from tidemark.functions import from_text
+    from tidemark.functions import sqltext
+
+    texts = ["30", "30.0", "-7", "2.7", "NA", "NaN", "1e3", "", None, "2025-03-10 14:00:00", "2025-03-10", "2147483648"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    def values(rows):
+        return [("NaN" if isinstance(r["v"], float) and r["v"] != r["v"] else r["v"]) for r in rows]
+
+    for target in [T.IntegerType(), T.DoubleType(), T.TimestampNTZType(), T.DateType()]:
+        a = df.select(from_text(F.col("t"), target).alias("v")).collect()
+        b = df.selectExpr(f"{sqltext.from_text('t', target)} AS v").collect()
+        assert values(a) == values(b), target
+    ints = [r["v"] for r in df.select(from_text(F.col("t"), T.IntegerType()).alias("v")).collect()]
+    assert ints == [30, None, -7, None, None, None, None, None, None, None, None, None]
+
+
+def test_typed_read_rejects_reordered_headers(spark, tmp_path):
+    from tidemark.schemas import RAW_FEED_SCHEMA
+    from tidemark.sources.feed import read_feed_tsv_typed
+
+    path = str(tmp_path / "feed")
+    df = feed(spark, {})
+    df.select(*reversed(df.columns)).coalesce(1).write.option("sep", "\t").option("header", True).csv(path)
+    with pytest.raises(Exception):
+        read_feed_tsv_typed(spark, path, RAW_FEED_SCHEMA).collect()
+    ok = str(tmp_path / "ok")
+    df.coalesce(1).write.option("sep", "\t").option("header", True).csv(ok)
+    assert read_feed_tsv_typed(spark, ok, RAW_FEED_SCHEMA).count() == 1

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from tidemark.functions import (
     calendar_year,
-    double_from_text,
     is_missing,
     lenient_date,
     month_full_name,
@@ -64,16 +63,6 @@ def drop_null_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return df.filter(~any_missing(df, columns))
 
 
-def drop_nan_measures(df: DataFrame, measures: list[str] = MEASURE_COLUMNS) -> DataFrame:
-    """Drop rows whose measure text reads NaN, as a typed read would drop them."""
-    present = [m for m in measures if m in df.columns]
-    nan_any = reduce(
-        lambda a, b: a | b,
-        [F.coalesce(F.isnan(double_from_text(F.col(m).cast("string"))), F.lit(False)) for m in present],
-    )
-    return df.filter(~nan_any)
-
-
 def cast_dates(df: DataFrame, columns: list[str] = PERIOD_COLUMNS) -> DataFrame:
     """Turn the period bounds into dates; malformed text becomes a null date, the row stays."""
     return df.withColumns({c: lenient_date(F.col(c), df.schema[c].dataType) for c in columns})
@@ -128,11 +117,6 @@ def clean_feed(df: DataFrame, drop_nan: bool = False) -> DataFrame:
     return _cleaned_projection(kept)
 
 
-def kept_by_cleaning(df: DataFrame, drop_nan: bool = False) -> Column:
-    """Predicate over raw feed rows: true for rows the cleaning keeps."""
-    return F.expr(_kept_sql(df, drop_nan))
-
-
 def cleaning_verdicts(feed: DataFrame, drop_nan: bool = True) -> DataFrame:
     """Every feed row after the cleaning's projections, with ``_kept`` saying whether it survives.
 
