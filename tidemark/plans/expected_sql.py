@@ -490,6 +490,12 @@ LOAD_STAGE_BY_NAME = f"""
 WITH {_stage_sql(False)}
 SELECT {_ALL} FROM conformed WHERE file_id IN (SELECT file_id FROM status WHERE selected AND errors = 0)"""
 
+AUTO_INGEST_EVENTS = f"""
+WITH {_stage_sql(False)}
+SELECT {_ALL} FROM conformed WHERE file_id IN (
+  SELECT file_id FROM status WHERE selected AND errors = 0
+    AND path IN (SELECT object_key FROM file_events WHERE event_name LIKE 'ObjectCreated%'))"""
+
 LOAD_STAGE_BY_MAPPING = f"""
 WITH {_stage_sql(True)}
 SELECT {_ALL} FROM conformed WHERE file_id IN (SELECT file_id FROM status WHERE selected AND errors = 0)"""
