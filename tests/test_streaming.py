@@ -151,3 +151,24 @@ def test_streaming_clean_equals_batch_clean(spark):
     start()
     got = sorted(map(tuple, spark.read.parquet(f"{run}/out").collect()), key=repr)
     assert got == sorted(map(tuple, clean.clean_feed(df).collect()), key=repr)
+
+
+def test_directory_ingest_loads_new_parquet_objects_once(spark, sf001, tmp_path):
+    from tidemark.schemas import TABLE_COLUMNS
+
+    prefix = str(tmp_path / "prefix")
+    rows = spark.read.parquet(f"{sf001}/market_stats.parquet").select(*TABLE_COLUMNS).limit(12)
+    run = new_run_dir(spark, "dir-ingest-test")
+    name = ingest.create_ingest_table(spark, unique_name("dir_pipe"), f"{run}/table")
+    start = lambda: ingest.auto_ingest_directory(spark, prefix, name, f"{run}/checkpoints", f"{run}/work").awaitTermination()
+    rows.coalesce(1).write.parquet(f"{prefix}/first")
+    start()
+    assert spark.table(name).count() == 12
+    rows.select(*[F.col(c).alias(c.upper()) for c in reversed(TABLE_COLUMNS)]).coalesce(1).write.parquet(f"{prefix}/second")
+    rows.withColumn("period_begin", F.col("period_begin").cast("timestamp")).coalesce(1).write.parquet(f"{prefix}/third")
+    start()
+    start()
+    got = sorted(map(tuple, spark.table(name).collect()), key=repr)
+    assert got == sorted(list(map(tuple, rows.collect())) * 2, key=repr)
+    statuses = sorted(r["status"] for r in ingest.ingest_status(spark, f"{run}/work").collect())
+    assert statuses == ["loaded", "loaded", "skipped"]

@@ -127,19 +127,22 @@ def _footer_reader():
     return reader
 
 
-def stage_from_directory(spark: SparkSession, prefix: str, pattern: str = PARQUET_PATTERN) -> Stage:
-    """A stage read from a folder of objects (any Hadoop-compatible URI).
+def directory_listing(spark: SparkSession, prefix: str) -> DataFrame:
+    """Every object below ``prefix`` as (path, size_bytes, modified_at), without reading contents."""
+    return (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
+        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    )
+
+
+def stage_from_listing(spark: SparkSession, listing: DataFrame, pattern: str = PARQUET_PATTERN) -> Stage:
+    """A stage from a listing of objects (path, size_bytes, modified_at).
 
-    The listing comes from Spark's ``binaryFile`` source without reading contents;
-    footers are read on the executors, one task per batch of paths. Records of the
+    Footers are read on the executors, one task per batch of paths. Records of the
     readable selected files are read natively, one Spark read per distinct file schema
     (only paths and schemas reach the driver), and rendered as JSON objects keyed by the
-    file's own column names, with the file's path and row position.
+    file's own column names, with the file's row position.
     """
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
-        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
-    )
     footers = listing.select("path").mapInPandas(_footer_reader(), f"path string, file_schema {_FILE_SCHEMA_TYPE}")
     files = listing.join(footers, "path", "left").select(
         F.xxhash64("path").alias("file_id"), "path", F.element_at(F.split("path", "/"), -1).alias("file_name"),
@@ -148,13 +151,13 @@ def stage_from_directory(spark: SparkSession, prefix: str, pattern: str = PARQUE
     readable = files.filter(F.col("file_schema").isNotNull())
     groups = readable.groupBy("file_schema").agg(F.collect_list("path").alias("paths")).collect()
     parts = []
+    json_opts = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                 "ignoreNullFields": "false"}
     for group in groups:
         names = [f["name"] for f in group["file_schema"]]
         if len({n.lower() for n in names}) < len(names):
             continue
         data = spark.read.parquet(*group["paths"])
-        json_opts = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-                     "ignoreNullFields": "false"}
         parts.append(data.select(
             F.col("_metadata.file_path").alias("_file_path"),
             F.col("_metadata.row_index").alias("row_index"),
@@ -169,3 +172,8 @@ def stage_from_directory(spark: SparkSession, prefix: str, pattern: str = PARQUE
     else:
         records = spark.createDataFrame([], "file_id bigint, row_index bigint, record string")
     return Stage(files, records)
+
+
+def stage_from_directory(spark: SparkSession, prefix: str, pattern: str = PARQUET_PATTERN) -> Stage:
+    """A stage read from a folder of objects (any Hadoop-compatible URI)."""
+    return stage_from_listing(spark, directory_listing(spark, prefix), pattern)

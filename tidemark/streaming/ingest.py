@@ -139,6 +139,61 @@ def auto_ingest(spark: SparkSession, listing: DataFrame, records: DataFrame, nam
     )
 
 
+def directory_stream(spark: SparkSession, prefix: str, glob: str = "*.parquet",
+                     max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """New objects below ``prefix`` as they appear: path, size and modification time only.
+
+    Spark's ``binaryFile`` source lists files and never reads their contents unless the
+    ``content`` column is selected; the checkpoint records which paths were seen.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .option("latestFirst", False)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(prefix).select(
+        "path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
+    )
+
+
+def auto_ingest_directory(spark: SparkSession, prefix: str, name: str, checkpoint_root: str, work_dir: str,
+                          mode: str = load.BY_NAME, pattern: str = PARQUET_PATTERN,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Load every new Parquet object below ``prefix`` into the stream-fed table ``name``.
+
+    Each micro-batch turns its new paths into a stage (footers read on executors, one
+    native read per file schema) and runs the batch loader, so a file with errors is
+    skipped and reported exactly as in a batch load.
+    """
+    from tidemark.sources.stage import stage_from_listing
+
+    checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
+    epoch = checkpoint.rstrip("/").rsplit("/", 1)[-1]
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        stage = stage_from_listing(spark, batch, pattern)
+        attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
+        result = load.prepare_load(spark, stage, attempt, mode, pattern)
+        write_batch(result.loaded, name, f"{epoch}-{batch_id}")
+        # A batch replayed after a failure rewrites only the folders this stream wrote for it.
+        result.status.write.mode("overwrite").parquet(f"{work_dir}/status/{epoch}-{batch_id}")
+        for row in result.status.filter(F.col("status") == "skipped").select("path", "errors").collect():
+            log.warning("skipped %s with %d errors", row["path"], row["errors"])
+
+    return (
+        directory_stream(spark, prefix).writeStream.foreachBatch(load_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def ingest_status(spark: SparkSession, work_dir: str) -> DataFrame:
     """Per-file verdicts of every micro-batch an ingest ran so far."""
     return spark.read.parquet(f"{work_dir}/status/*")
