@@ -7,8 +7,6 @@ the feed while the shuffle carries one small row per task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

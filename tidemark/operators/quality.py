@@ -9,20 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import null_safe_equal
 from tidemark.schemas import MARKET_KEY, SERIES_KEY, TABLE_COLUMNS
 
+
 def _oldest() -> Column:
+    """Ordering value for a missing publication time: older than any real one."""
     return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def dedupe_replayed_rows(df: DataFrame) -> DataFrame:
     """Distinct rows: exact repeats across all 28 columns collapse to one; revisions stay."""
     return df.select(*TABLE_COLUMNS).distinct()
@@ -86,7 +81,7 @@ def upsert_snapshot(snapshot: DataFrame, table: DataFrame) -> DataFrame:
     """The table after merging a snapshot by market key: its rows replace the table's for each key it has."""
     snap = snapshot.select(*TABLE_COLUMNS)
     keys = snap.select(*MARKET_KEY).distinct()
-    kept = table.select(*TABLE_COLUMNS).join(keys, _null_safe_on(table, keys, MARKET_KEY), "left_anti")
+    kept = table.select(*TABLE_COLUMNS).join(keys, null_safe_equal(table, keys, MARKET_KEY), "left_anti")
     return kept.unionByName(snap)
 
 
