@@ -211,6 +211,20 @@ SELECT period_begin, rank, table_id, sold_above_list FROM (
   FROM kv WHERE sold_above_list IS NOT NULL
 ) WHERE rank <= 10"""
 
+TOP_CITIES_BY_PRICE = f"""
+WITH base AS (SELECT * FROM market_stats WHERE {_MONTHLY_ALL_RES} AND period_begin IS NOT NULL),
+month AS (SELECT * FROM base WHERE period_begin = (SELECT max(period_begin) FROM base)),
+kv AS ({_key_values(['median_sale_price'], source='month')}),
+names AS (SELECT table_id, arg_max(struct_pack(state_code := state_code, city := city),
+                                    coalesce(last_updated, {_OLDEST})) AS w FROM month GROUP BY table_id)
+SELECT * FROM (
+  SELECT n.w.state_code AS state_code, k.period_begin,
+         CAST(row_number() OVER (PARTITION BY n.w.state_code ORDER BY k.median_sale_price DESC, k.table_id ASC NULLS LAST) AS INT) AS rank,
+         k.table_id, n.w.city AS city, k.median_sale_price
+  FROM kv k LEFT JOIN names n ON k.table_id IS NOT DISTINCT FROM n.table_id
+  WHERE k.median_sale_price IS NOT NULL
+) WHERE rank <= 10"""
+
 ADJUSTED_VS_UNADJUSTED = f"""
 WITH kv AS ({_key_values(['homes_sold'], key='table_id, property_type_id, period_duration, period_begin, is_seasonally_adjusted')})
 SELECT table_id, property_type_id, period_duration, period_begin,
@@ -445,9 +459,9 @@ def _verdict_sql(src_type: str, target: str) -> str:
     return "'bad'"
 
 
-def _stage_sql(exact: bool) -> str:
+def _stage_sql(exact: bool, only_selected: bool = True) -> str:
     """Per record of every file with a schema: typed values, failing cells and the file's errors."""
-    values, fails, file_errs = [], [], []
+    values, fails, file_errs, truncs = [], [], [], []
     for f in TABLE_SCHEMA.fields:
         t = f.dataType.simpleString()
         m = f"_m_{f.name}"
@@ -457,6 +471,8 @@ def _stage_sql(exact: bool) -> str:
         if not exact:
             verdict = _verdict_sql(f"{m}.type", t)
             file_errs.append(f"CASE WHEN {m} IS NOT NULL AND {verdict} IN ('truncate', 'bad') THEN 1 ELSE 0 END")
+            if f.name in ("period_begin", "period_end"):
+                truncs.append(f"CASE WHEN {m} IS NOT NULL AND {verdict} = 'truncate' AND ({raw}) IS NOT NULL THEN 1 ELSE 0 END")
     dup = "0" if exact else (
         "CASE WHEN len(list_distinct(list_transform(file_schema, lambda x: lower(x.name)))) < len(file_schema) THEN 1 ELSE 0 END"
     )
@@ -471,8 +487,10 @@ def _stage_sql(exact: bool) -> str:
       FROM files
     ),
     conformed AS (
-      SELECT r.file_id, r.row_index, {', '.join(values)}, {' + '.join(fails)} AS cell_errors
-      FROM staged_rows r JOIN files f USING (file_id) WHERE f.file_schema IS NOT NULL AND f.selected
+      SELECT r.file_id, r.row_index, {', '.join(values)}, {' + '.join(fails)} AS cell_errors,
+             {' + '.join(truncs) if truncs else '0'} AS truncated
+      FROM staged_rows r JOIN files f USING (file_id)
+      WHERE f.file_schema IS NOT NULL {'AND f.selected' if only_selected else ''}
     ),
     status AS (
       SELECT e.file_id, e.path, e.selected, e.file_errors > 0 AS file_error,
@@ -496,6 +514,10 @@ SELECT {_ALL} FROM conformed WHERE file_id IN (
   SELECT file_id FROM status WHERE selected AND errors = 0
     AND path IN (SELECT object_key FROM file_events WHERE event_name LIKE 'ObjectCreated%'))"""
 
+CONFORM_TYPES = f"""
+WITH {_stage_sql(False, only_selected=False)}
+SELECT file_id, row_index, {_ALL}, CAST(cell_errors + truncated AS INT) AS row_errors FROM conformed"""
+
 LOAD_STAGE_BY_MAPPING = f"""
 WITH {_stage_sql(True)}
 SELECT {_ALL} FROM conformed WHERE file_id IN (SELECT file_id FROM status WHERE selected AND errors = 0)"""
