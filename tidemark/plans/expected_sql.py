@@ -518,6 +518,36 @@ CONFORM_TYPES = f"""
 WITH {_stage_sql(False, only_selected=False)}
 SELECT file_id, row_index, {_ALL}, CAST(cell_errors + truncated AS INT) AS row_errors FROM conformed"""
 
+def _validate_sql() -> str:
+    branches = [
+        "SELECT path, CAST(NULL AS BIGINT) AS row_index, CAST(NULL AS VARCHAR) AS column_name, "
+        "CAST(NULL AS VARCHAR) AS value, CAST(NULL AS VARCHAR) AS expected_type, "
+        "'unreadable Parquet footer' AS reason FROM files WHERE selected AND file_schema IS NULL"
+    ]
+    for f in TABLE_SCHEMA.fields:
+        t = f.dataType.simpleString()
+        m = f"_m_{f.name}"
+        verdict = _verdict_sql(f"{m}.type", t)
+        for kind, reason in (("truncate", "' does not load into date'"), ("bad", "' is not convertible'")):
+            branches.append(
+                f"SELECT path, NULL, '{f.name}', NULL, '{t}', {m}.type || {reason} FROM files "
+                f"WHERE selected AND {m} IS NOT NULL AND {verdict} = '{kind}'"
+            )
+        raw = f"CASE WHEN f.{m} IS NOT NULL THEN {_json_text(f'f.{m}.name')} END"
+        branches.append(
+            f"SELECT f.path, r.row_index, '{f.name}', {raw}, '{t}', 'cannot convert ' || f.{m}.type || ' value to {t}' "
+            f"FROM staged_rows r JOIN files f USING (file_id) WHERE f.selected AND f.file_schema IS NOT NULL "
+            f"AND ({raw}) IS NOT NULL AND ({_value_sql(raw, t)}) IS NULL"
+        )
+    return f"""
+WITH files AS (
+  SELECT file_id, path, file_schema, path LIKE '%.parquet' AS selected, {_bind(False)} FROM staged_files
+)
+{chr(10).join(('UNION ALL ' if i else '') + b for i, b in enumerate(branches))}"""
+
+
+VALIDATE_STAGE = _validate_sql()
+
 LOAD_STAGE_BY_MAPPING = f"""
 WITH {_stage_sql(True)}
 SELECT {_ALL} FROM conformed WHERE file_id IN (SELECT file_id FROM status WHERE selected AND errors = 0)"""
