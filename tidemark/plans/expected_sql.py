@@ -399,6 +399,29 @@ RAW_FEED_AS_TEXT = f"SELECT {', '.join(f'NULLIF({c}, {chr(39)}{chr(39)}) AS {c}'
 LAND_RAW_FEED = "SELECT * FROM market_feed"
 
 
+def _inferred_type_sql(c: str) -> str:
+    present = f"({c} IS NOT NULL AND {c} <> '')"
+    is_int = f"regexp_full_match({c}, '[+-]?[0-9]+') AND try_cast({c} AS INTEGER) IS NOT NULL"
+    is_long = f"regexp_full_match({c}, '[+-]?[0-9]+') AND try_cast({c} AS BIGINT) IS NOT NULL"
+    is_num = f"try_cast({c} AS DOUBLE) IS NOT NULL"
+    is_date = f"regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_cast({c} AS DATE) IS NOT NULL"
+    is_ts = (f"(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+             f"AND try_cast({c} AS TIMESTAMP) IS NOT NULL) OR ({is_date})")
+    checks = [("int", is_int), ("bigint", is_long), ("double", is_num), ("date", is_date), ("timestamp", is_ts)]
+    whens = " ".join(
+        f"WHEN count(*) FILTER (WHERE {present} AND NOT coalesce({test}, false)) = 0 THEN '{name}'" for name, test in checks
+    )
+    return f"CASE WHEN count(*) FILTER (WHERE {present}) = 0 THEN 'string' {whens} ELSE 'string' END"
+
+
+# Column types a full pass of inference gives the feed written as text: the narrowest of int,
+# bigint, double (NaN and Infinity included), date, timestamp that every present cell fits.
+SCAN_TSV_INFERRED = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INT) AS position, '{c}' AS column_name, {_inferred_type_sql(c)} AS inferred_type FROM market_feed"
+    for i, c in enumerate(RAW_FEED_COLUMNS)
+)
+
+
 # The stage.
 
 LIST_STAGE = "SELECT path, size_bytes, modified_at FROM staged_files"
