@@ -84,22 +84,27 @@ def month_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed column: all rows, missing cells, 'NA' cells, 'NaN' cells and blank cells."""
     return profile.feed_null_profile(_feed(spark, tables_dir))
 
 
 def drop_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per selected column: rows where it is missing and rows where it is the first missing cell."""
     return profile.drop_reason_counts(_feed(spark, tables_dir))
 
 
 def invalid_period_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period texts that do not name a valid date, with how many rows carry each."""
     return profile.invalid_period_values(_feed(spark, tables_dir))
 
 
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions whose city name is spelled in more than one way, with all spellings."""
     return profile.city_name_variants(_feed(spark, tables_dir))
 
 
 def dataset_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of the feed before and after cleaning."""
     return profile.dataset_shape(_feed(spark, tables_dir))
 
 
@@ -146,10 +151,12 @@ def land_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line accounting for every feed row: read, dropped, rejected at conversion, loaded."""
     return refresh.refresh_run_report(_feed(spark, tables_dir))
 
 
 def conversion_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell values that keep cleaned rows out of the typed table, with their row counts."""
     return refresh.conversion_rejects(_feed(spark, tables_dir))
 
 
@@ -177,92 +184,114 @@ def recreate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names and Spark type names of the destination table, in table order."""
     view = unique_name("market_stats_view")
     _stats(spark, tables_dir).createOrReplaceTempView(view)
     return tables.describe_table(spark, view)
 
 
 def table_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The destination table's row count."""
     return summaries.table_count(_stats(spark, tables_dir))
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Any ten rows of the destination table, all columns."""
     return tables.preview(_stats(spark, tables_dir).select(*TABLE_COLUMNS), 10)
 
 
 def state_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, markets, homes sold, inventory and mean price per state, month, type and flag."""
     return summaries.state_month_summary(_stats(spark, tables_dir))
 
 
 def city_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly homes sold, mean price and mean days on market per city (monthly, unadjusted, all residential)."""
     return summaries.city_year_summary(_stats(spark, tables_dir))
 
 
 def metro_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per metro area across its cities."""
     return summaries.metro_summary(_stats(spark, tables_dir))
 
 
 def homes_sold_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Homes sold rolled up from city and type to city, state and grand total."""
     return summaries.homes_sold_rollup(_stats(spark, tables_dir))
 
 
 def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean homes sold per calendar month and type, relative to the type's monthly mean."""
     return summaries.seasonal_profile(_stats(spark, tables_dir))
 
 
 def list_sale_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean gap between list and sale price per state and year."""
     return summaries.list_sale_gap(_stats(spark, tables_dir))
 
 
 def ppsf_median_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median price per square foot per state and year."""
     return summaries.ppsf_median_by_state(_stats(spark, tables_dir))
 
 
 def approx_ppsf_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of price per square foot per state."""
     return summaries.approx_ppsf_quantiles(_stats(spark, tables_dir))
 
 
 def approx_distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct cities reporting per state."""
     return summaries.approx_distinct_cities(_stats(spark, tables_dir))
 
 
 def property_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of homes sold by property type per state and year."""
     return summaries.property_type_mix(_stats(spark, tables_dir))
 
 
 def supply_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per state and whole-month bucket of months of supply."""
     return summaries.supply_histogram(_stats(spark, tables_dir))
 
 
 def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: latest publication time, latest period end and row count."""
     return summaries.feed_freshness(_stats(spark, tables_dir))
 
 
 def market_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stratified one-percent Bernoulli sample of the destination table by state."""
     return summaries.market_sample(_stats(spark, tables_dir).select(*TABLE_COLUMNS))
 
 
 def price_yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each market's median sale price against the same month a year earlier."""
     return markets.price_yoy_change(_stats(spark, tables_dir))
 
 
 def price_mom_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each market's median sale price against the month before."""
     return markets.price_mom_change(_stats(spark, tables_dir))
 
 
 def rolling_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-month trailing mean of inventory for every market series."""
     return markets.rolling_inventory(_stats(spark, tables_dir))
 
 
 def hottest_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the ten cities with the largest share of homes sold above list."""
     return markets.hottest_markets(_stats(spark, tables_dir))
 
 
 def top_cities_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For the latest month, each state's ten most expensive cities."""
     return markets.top_cities_by_price(_stats(spark, tables_dir))
 
 
 def adjusted_vs_unadjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonally adjusted against unadjusted homes sold for the same market and period."""
     return markets.adjusted_vs_unadjusted(_stats(spark, tables_dir))
 
 
@@ -275,10 +304,12 @@ def dedupe_replayed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_per_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent version of each market observation."""
     return quality.latest_per_market(_stats(spark, tables_dir))
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market keys on several rows, split into exact repeats and conflicting versions."""
     return quality.duplicate_key_report(_stats(spark, tables_dir))
 
 
@@ -289,6 +320,7 @@ def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market keys the cleaned feed adds, removes or changes relative to the table."""
     return quality.snapshot_diff(_snapshot(spark, tables_dir), _stats(spark, tables_dir))
 
 
@@ -301,28 +333,34 @@ def upsert_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series that stopped reporting before the table's latest period, with months behind."""
     return quality.stale_markets(_stats(spark, tables_dir))
 
 
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing inside each monthly market series."""
     return quality.series_gaps(_stats(spark, tables_dir))
 
 
 def market_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City markets grouped into segments by price, days on market, supply and sale-to-list."""
     return models.market_clusters(_stats(spark, tables_dir))
 
 
 def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly median price forecasts for 2025 from each city's history up to 2024."""
     return models.price_forecast(_stats(spark, tables_dir))
 
 
 def seasonal_adjustment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonally adjusted homes sold and median price from the unadjusted series."""
     return models.seasonal_adjustment(_stats(spark, tables_dir))
 
 
 # The stage.
 
 def list_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every object under the stage prefix: path, size and modification time."""
     return _list_stage(stage_from_tables(spark, tables_dir).files)
 
 
@@ -335,14 +373,17 @@ def scan_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 28 table fields of every staged record, by exact name, typed."""
     return load.extract_fields(read_table(spark, tables_dir, "staged_rows"))
 
 
 def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged record in table types, with its count of cells that did not convert."""
     return load.conform_types(stage_from_tables(spark, tables_dir))
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each readable staged file's columns differ from the table's."""
     return load.schema_drift_report(read_table(spark, tables_dir, "staged_files"))
 
 
@@ -360,21 +401,25 @@ def _load(spark: SparkSession, tables_dir: str, mode: str) -> tuple[str, load.Lo
 
 
 def load_stage_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after loading every loadable staged file, columns matched by name."""
     table, _ = _load(spark, tables_dir, load.BY_NAME)
     return spark.table(table)
 
 
 def load_stage_by_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after loading staged files through the 28-expression mapping."""
     table, _ = _load(spark, tables_dir, load.BY_MAPPING)
     return spark.table(table)
 
 
 def skip_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A by-name load's verdict for every staged object: loaded, skipped or ignored."""
     _, result = _load(spark, tables_dir, load.BY_NAME)
     return result.status.select("path", "status", "rows_loaded", "errors")
 
 
 def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged Parquet file: records staged, rejected and loaded, and file errors."""
     _, result = _load(spark, tables_dir, load.BY_NAME)
     return result.status.filter(F.col("selected")).select(
         "path", "rows_staged", "rows_rejected", "file_error", "rows_loaded"
@@ -382,4 +427,5 @@ def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_staged_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged Parquet files that repeat an earlier file's records under a new name."""
     return load.duplicate_staged_files(stage_from_tables(spark, tables_dir))
