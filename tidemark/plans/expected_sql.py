@@ -193,6 +193,28 @@ FROM kv c LEFT JOIN kv p
 
 
 PRICE_YOY_CHANGE = _change(12, "prior_year_price", "yoy_change")
+
+PRICE_BREADTH_BY_STATE = f"""
+WITH kv AS ({_key_values(['median_sale_price'], where=_MONTHLY_ALL_RES)}),
+ch AS (
+  SELECT c.table_id, c.period_begin,
+         CASE WHEN p.median_sale_price <> 0 THEN c.median_sale_price / p.median_sale_price - 1 END AS yoy
+  FROM kv c JOIN kv p
+    ON c.table_id IS NOT DISTINCT FROM p.table_id AND c.property_type_id IS NOT DISTINCT FROM p.property_type_id
+   AND c.is_seasonally_adjusted IS NOT DISTINCT FROM p.is_seasonally_adjusted
+   AND c.period_duration IS NOT DISTINCT FROM p.period_duration
+   AND p.period_begin = CAST(c.period_begin - INTERVAL 12 MONTH AS DATE)
+),
+st AS (
+  SELECT table_id, arg_max(state_code, coalesce(last_updated, {_OLDEST})) AS state_code FROM market_stats
+  WHERE {_MONTHLY_ALL_RES} AND state_code IS NOT NULL GROUP BY table_id
+)
+SELECT st.state_code, ch.period_begin, count(*) AS cities, count(*) FILTER (WHERE yoy > 0) AS rising,
+       count(*) FILTER (WHERE yoy < 0) AS falling,
+       CAST(count(*) FILTER (WHERE yoy > 0) AS DOUBLE) / count(*) AS share_rising
+FROM ch LEFT JOIN st ON ch.table_id IS NOT DISTINCT FROM st.table_id
+WHERE yoy IS NOT NULL
+GROUP BY st.state_code, ch.period_begin"""
 PRICE_MOM_CHANGE = _change(1, "prior_month_price", "mom_change")
 
 ROLLING_INVENTORY = f"""

@@ -290,6 +290,11 @@ def top_cities_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.top_cities_by_price(_stats(spark, tables_dir))
 
 
+def price_breadth_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and month, how many cities' prices rose or fell over twelve months."""
+    return markets.price_breadth_by_state(_stats(spark, tables_dir))
+
+
 def adjusted_vs_unadjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonally adjusted against unadjusted homes sold for the same market and period."""
     return markets.adjusted_vs_unadjusted(_stats(spark, tables_dir))
