@@ -120,3 +120,26 @@ def series_gaps(df: DataFrame) -> DataFrame:
     last_gap = F.date_sub(F.col("_next"), 1)
     months = F.when(first_gap <= last_gap, F.sequence(first_gap, last_gap, F.expr("interval 1 month")))
     return pairs.select(*series, F.explode(months).alias("missing_period_begin"))
+
+
+def city_directory(df: DataFrame) -> DataFrame:
+    """One row per city (table_id): its latest name, state and metro code, and the periods it covers.
+
+    The latest attributes come from the row with the greatest ``last_updated`` (missing
+    counts as oldest; ties go to the greatest attribute values), taken as the maximum of a
+    struct that leads with the publication time, so the choice is deterministic. A plain
+    grouped aggregate with map-side partial aggregation.
+    """
+    latest = F.max(F.struct(
+        F.coalesce(F.col("last_updated"), _oldest()).alias("v"),
+        "city", "state", "state_code", "parent_metro_region_metro_code",
+    ))
+    return df.groupBy("table_id").agg(
+        latest.alias("_l"),
+        F.min("period_begin").alias("first_period_begin"),
+        F.max("period_begin").alias("last_period_begin"),
+        F.count(F.lit(1)).alias("rows"),
+    ).select(
+        "table_id", "_l.city", "_l.state", "_l.state_code", "_l.parent_metro_region_metro_code",
+        "first_period_begin", "last_period_begin", "rows",
+    )

@@ -275,6 +275,17 @@ SELECT {_KEY}, count(*) AS rows,
        count(DISTINCT ({_ALL})) = 1 AS identical
 FROM market_stats GROUP BY {_KEY} HAVING count(*) >= 2"""
 
+CITY_DIRECTORY = f"""
+SELECT table_id, l.city, l.state, l.state_code, l.parent_metro_region_metro_code,
+       first_period_begin, last_period_begin, rows
+FROM (
+  SELECT table_id,
+         max({{'v': coalesce(last_updated, {_OLDEST}), 'city': city, 'state': state, 'state_code': state_code,
+              'parent_metro_region_metro_code': parent_metro_region_metro_code}}) AS l,
+         min(period_begin) AS first_period_begin, max(period_begin) AS last_period_begin, count(*) AS rows
+  FROM market_stats GROUP BY table_id
+)"""
+
 STALE_MARKETS = f"""
 WITH latest AS (SELECT max(period_begin) AS m FROM market_stats)
 SELECT {_SERIES}, max(period_begin) AS last_period_begin,

@@ -337,6 +337,11 @@ def upsert_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def city_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per city: latest name, state and metro code, first and last period, rows."""
+    return quality.city_directory(_stats(spark, tables_dir))
+
+
 def stale_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series that stopped reporting before the table's latest period, with months behind."""
     return quality.stale_markets(_stats(spark, tables_dir))
