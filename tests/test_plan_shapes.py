@@ -18,6 +18,7 @@ def executed_plan(df) -> str:
     "state_month_summary", "city_year_summary", "metro_summary", "list_sale_gap", "feed_freshness",
     "supply_histogram", "approx_ppsf_quantiles", "approx_distinct_cities", "duplicate_key_report",
     "feed_null_profile", "drop_reason_counts", "invalid_period_values", "refresh_run_report",
+    "price_breadth_by_state", "city_directory", "absorption_rate",
 ])
 def test_aggregations_run_partial_aggregation_on_the_jvm(spark, sf001, name):
     plan = executed_plan(getattr(q, name)(spark, sf001))

@@ -125,6 +125,12 @@ SELECT parent_metro_region_metro_code, period_begin, count(DISTINCT table_id) AS
        sum(homes_sold) AS homes_sold, sum(inventory) AS inventory, avg(median_sale_price) AS avg_median_sale_price
 FROM market_stats WHERE {_MONTHLY_ALL_RES} GROUP BY parent_metro_region_metro_code, period_begin"""
 
+ABSORPTION_RATE = f"""
+SELECT state_code, period_begin, count(*) AS rows, sum(homes_sold) AS homes_sold, sum(inventory) AS inventory,
+       CASE WHEN sum(inventory) <> 0 THEN sum(homes_sold) / sum(inventory) END AS absorption_rate
+FROM market_stats WHERE {_MONTHLY_ALL_RES} AND homes_sold IS NOT NULL AND inventory IS NOT NULL
+GROUP BY state_code, period_begin"""
+
 HOMES_SOLD_ROLLUP = """
 SELECT CAST(0 AS INT) AS level, state_code, table_id, property_type_id, sum(homes_sold) AS homes_sold, count(*) AS rows
 FROM market_stats GROUP BY state_code, table_id, property_type_id

@@ -210,6 +210,11 @@ def city_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.city_year_summary(_stats(spark, tables_dir))
 
 
+def absorption_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and month, homes sold over inventory across its cities."""
+    return summaries.absorption_rate(_stats(spark, tables_dir))
+
+
 def metro_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals per metro area across its cities."""
     return summaries.metro_summary(_stats(spark, tables_dir))
