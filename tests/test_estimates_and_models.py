@@ -88,3 +88,20 @@ def test_exact_median_matches_brute_force_with_hot_groups_and_ties(spark):
         vals = [r[1] for r in rows if r[0] == g]
         want[g] = (len(vals), float(statistics.median(vals)))
     assert got == want
+
+
+def test_previews_return_real_rows_at_most_as_often_as_they_occur(spark, sf001, odd):
+    from collections import Counter
+
+    from tidemark.plans import queries as q
+    from tidemark.schemas import TABLE_COLUMNS
+
+    for folder in (sf001, odd):
+        for job, table, n in ((q.preview, "market_stats", 10), (q.preview_feed, "market_feed", 5)):
+            full = read_table(spark, folder, table)
+            if table == "market_stats":
+                full = full.select(*TABLE_COLUMNS)
+            rows = Counter(map(tuple, job(spark, folder).collect()))
+            everything = Counter(map(tuple, full.collect()))
+            assert sum(rows.values()) == min(n, sum(everything.values()))
+            assert not rows - everything
