@@ -105,3 +105,12 @@ def test_previews_return_real_rows_at_most_as_often_as_they_occur(spark, sf001,
             everything = Counter(map(tuple, full.collect()))
             assert sum(rows.values()) == min(n, sum(everything.values()))
             assert not rows - everything
+
+
+def test_rollup_has_a_grand_total_even_for_an_empty_table(spark):
+    from tidemark.schemas import TABLE_SCHEMA
+
+    empty = spark.createDataFrame([], TABLE_SCHEMA)
+    rows = summaries.homes_sold_rollup(empty).collect()
+    assert [(r["level"], r["state_code"], r["homes_sold"], r["rows"]) for r in rows] == [(3, None, None, 0)]
+    assert summaries.table_count(empty).collect()[0]["number_of_records"] == 0
