@@ -103,8 +103,12 @@ def _compare(length: int):
         twice = np.zeros(len(text) + 1, bool)
         twice[sa[1:][equal]] = True
         twice[sa[:-1][equal]] = True
-        for r in np.flatnonzero(shard.column("copies").to_numpy() > 1):
-            twice[begin[r] : begin[r] + size[r] - length + 1] = True
+        # Strings start in the first part of a run; common prefixes of later places reach into the next run.
+        copies = shard.column("copies").to_numpy()
+        for first, strings, end, copied in zip(begin, size - length + 1, begin + size + 1, copies > 1, strict=True):
+            twice[first + strings : end] = False
+            if copied:
+                twice[first : first + strings] = True
         edges = np.flatnonzero(np.diff(twice.astype(np.int8), prepend=0))
         start, stop = edges[::2], edges[1::2]
         run = np.searchsorted(begin, start, "right") - 1
