@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, repeats, tokens
+from tidemark.llm import packing, repeats, simhash, tokens
 from tidemark.llm.encoding import default_tokenizer
 from tidemark.session import read_table
 
@@ -32,3 +32,8 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash over four-word shingles and the group it links to at 4 or fewer differing bits."""
+    return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
