@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, repeats, simhash, tokens
+from tidemark.llm import licenses, mixing, packing, repeats, simhash, sketches, tokens, urls
 from tidemark.llm.encoding import default_tokenizer
 from tidemark.session import read_table
 
@@ -37,3 +37,28 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash over four-word shingles and the group it links to at 4 or fewer differing bits."""
     return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document enter a mix with source weights 5, 2, 1 and 1.5 times the corpus's size."""
+    mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+# Whole domains, and sections of them, that are decided before the vocabulary is asked.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by their address."""
+    return urls.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def edited_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, that of an edited copy, and how alike it is to that copy and to the next document."""
+    return sketches.edited_likeness(read_table(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.license_notices(read_table(spark, tables_dir, "documents"))
