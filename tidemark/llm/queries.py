@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import licenses, mixing, packing, repeats, simhash, sketches, tokens, urls
+from tidemark.llm import licenses, mixing, packing, quality, repeats, resampling, simhash, sketches, tokens, urls
 from tidemark.llm.encoding import default_tokenizer
 from tidemark.session import read_table
 
@@ -62,3 +62,16 @@ def edited_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in all documents."""
     return licenses.license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    judged = quality.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first)
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log weight as good text against the corpus at large, and whether the sample takes it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return resampling.resample(docs, read_table(spark, tables_dir, "labels")).select("doc.doc_id", "log_weight", "kept")

@@ -132,7 +132,7 @@ def _crowded_repeats(runs: DataFrame, length: int) -> DataFrame:
     return strings.join(repeated, "string", "left_semi").select("anchor", "whole", F.col("first").cast("long"), F.lit(1).cast("long").alias("strings"))
 
 
-def _cut_out(length: int):
+def _cut_out(length: int, as_text: bool):
     """Each text without the bytes its repeats cover, and the maximal spans taken out."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +149,10 @@ def _cut_out(length: int):
                     parts.append(data[at:start].to_pybytes())
                     at = stop
                 parts.append(data[at:].to_pybytes())
-                kept.append(b"".join(parts))
+                kept.append(b"".join(parts).decode("utf-8", "ignore") if as_text else b"".join(parts))
                 spans.append([{"start": a, "length": b - a} for a, b in removed])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array([len(t.as_buffer()) for t in batch.column("text")], pa.int64()), pa.array(kept, pa.binary()),
+                [batch.column("doc"), pa.array([len(t.as_buffer()) for t in batch.column("text")], pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary()),
                  pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()})))],
                 ["doc", "n_bytes", "kept", "removed"],
             )
@@ -160,7 +160,9 @@ def _cut_out(length: int):
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 128, max_runs_per_anchor: int = MAX_RUNS_PER_ANCHOR) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, gram: int = 128, max_runs_per_anchor: int = MAX_RUNS_PER_ANCHOR, as_text: bool = False
+) -> DataFrame:
     """Cuts every byte out of ``text`` that a string of ``length`` bytes covers which also starts elsewhere.
 
     Texts count as UTF-8 bytes, a null as empty. No string crosses documents, overlapping
@@ -168,7 +170,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 128, max_runs
     occurrence goes, the first one too; so do all copies of a repeated row of enough length.
 
     Returns one row per input row: ``doc`` (a struct of the input's other columns), ``n_bytes``,
-    ``kept`` (the remaining bytes, which can end within a character) and ``removed`` (the maximal
+    ``kept`` (the remaining bytes; ``as_text`` gives a string instead, without characters that a cut has split) and ``removed`` (the maximal
     spans taken out: ``start``, ``length``). An empty table gives no rows.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
@@ -216,4 +218,5 @@ def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 128, max_runs
     )
     marked = rows.join(marks, ["row_a", "row_b"], "left").select("doc", "text", "repeats")
     doc_type = rows.schema["doc"].dataType.simpleString()
-    return marked.mapInArrow(_cut_out(length), f"doc {doc_type}, n_bytes long, kept binary, removed array<struct<start: long, length: long>>")
+    kept_type = "string" if as_text else "binary"
+    return marked.mapInArrow(_cut_out(length, as_text), f"doc {doc_type}, n_bytes long, kept {kept_type}, removed array<struct<start: long, length: long>>")
