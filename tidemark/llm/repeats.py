@@ -184,14 +184,15 @@ def remove_repeats(
         _find_runs(length, gram), "row_a long, row_b long, start long, n long, anchor long, whole long"
     )
     runs = saved(found, "runs")
-    common = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Written first, so that the join can split the runs of a very common anchor among tasks.
+    common = saved(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "common-anchors")
     runs = saved(runs.join(common, "anchor", "left_semi"), "common-runs")
 
     distinct = runs.groupBy("anchor", "whole").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("row_a", "row_b", "start", "n"))
     )
     distinct = saved(distinct, "distinct-runs")
-    sharing = distinct.groupBy("anchor").agg(F.count("*").alias("runs"))
+    sharing = saved(distinct.groupBy("anchor").agg(F.count("*").alias("runs")), "shared-anchors")
     distinct = distinct.join(sharing, "anchor")
     alone = distinct.filter("runs = 1").select("anchor", "whole", F.lit(0).cast("long").alias("first"), F.col("n").alias("strings"))
 
@@ -204,7 +205,6 @@ def remove_repeats(
     texts = rows.select("row_a", "row_b", "text").join(listed, ["row_a", "row_b"]).select("text", F.struct("row_a", "row_b").alias("row"), "runs")
     cut = saved(texts.mapInArrow(_cut_runs(length), "anchor long, whole long, copies long, crowded boolean, n long, bytes binary"), "run-texts")
     size = cut.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    # Sets aside copies of a run that repeated rows on several tasks brought here.
     shared = cut.filter("not crowded").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)))
     compared = shared.groupBy("shard").applyInArrow(_compare(length), "anchor long, whole long, first long, strings long")
     crowded = _crowded_repeats(cut.filter("crowded"), length)
