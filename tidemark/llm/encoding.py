@@ -12,10 +12,15 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
-
-PIECE = re.compile(r"\s?\S+|\s+(?=\s\S)|\s+")
-SAFE_CUT = re.compile(r"(?<=\S)(?=\s\S)")
+from array import array
+from collections.abc import Iterator
+
+# White space as tokenizers see it; Python's own class has four control characters more.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+PIECE = re.compile(f"[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]+")
+SAFE_CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}][^{SPACE}])")
+# How byte-level BPE splits a text before it merges.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEGMENT_CHARS = 1 << 19
 MAX_KNOWN_PIECES = 400_000
 
@@ -58,6 +63,7 @@ class Encoder:
         )
         added = [t["content"] for t in rules.get("added_tokens") or []]
         self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+        self.plain = _plain_encoding(rules["model"]["vocab"], rules["model"]["merges"], added) if self.cuts else None
         self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
@@ -76,19 +82,41 @@ class Encoder:
         for segment in segments(text) if self.cuts else [text]:
             pieces = self.pieces(segment)
             known = self.known
-            new = [p for p in dict.fromkeys(pieces) if p not in known]
+            new = set(pieces).difference(known)
             if new:
                 if len(known) + len(new) > MAX_KNOWN_PIECES:
                     known.clear()
-                    new = list(dict.fromkeys(pieces))
-                for piece, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[piece] = _pack(e.ids)
+                    new = set(pieces)
+                self.learn(list(new))
             parts.append(b"".join(map(known.__getitem__, pieces)))
         return b"".join(parts)
 
-
-def _pack(ids: Iterable[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    def learn(self, pieces: list[str]) -> None:
+        plain = self.plain and [p for p in pieces if not (self.added and self.added.search(p))]
+        for piece in plain or ():
+            self.known[piece] = array("I", self.plain.encode_ordinary(piece)).tobytes()
+        rest = list(set(pieces).difference(plain)) if plain else pieces
+        for piece, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.known[piece] = array("I", e.ids).tobytes()
+
+
+def _plain_encoding(vocabulary: dict[str, int], merges: list, added: list[str]):
+    """The same merges for a library that encodes short pieces several times faster; None if it can't follow them.
+
+    It always merges the pair with the lowest id, so ids must follow the order of the merges.
+    """
+    import tiktoken
+
+    pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
+    ids = [vocabulary[a + b] for a, b in pairs]
+    if ids != sorted(set(ids)):
+        return None
+    # Byte-level vocabularies write each byte as a printable character: itself, or one from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+    return tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 @functools.cache
