@@ -92,6 +92,7 @@ def sql_rows(con, sql: str) -> Counter:
 
 
 def assert_same(df, con, sql: str) -> None:
+    assert df.columns == [column[0] for column in con.execute(sql).description]
     got, want = spark_rows(df), sql_rows(con, sql)
     missing = want - got
     extra = got - want

@@ -40,7 +40,7 @@ def test_auto_ingest_loads_each_file_once_across_restarts_and_resets(spark):
     run = new_run_dir(spark, "ingest-test")
     name = ingest.create_ingest_table(spark, unique_name("pipe_test"), f"{run}/table")
     landing = f"{run}/landing/arrival-*"
-    start = lambda: ingest.auto_ingest(spark, ingest.listing_stream(spark, landing), records, name,
+    start = lambda: ingest.auto_ingest(spark, ingest.listing_stream(spark, landing), lambda: records, name,
                                        f"{run}/checkpoints", f"{run}/work").awaitTermination()
     n = land(spark, listing[:4], files.schema, f"{run}/landing", 0)
     start()
@@ -85,7 +85,7 @@ def test_notifications_load_each_object_once(spark):
     name = ingest.create_ingest_table(spark, unique_name("events_test"), f"{run}/table")
     evs = events(EVENTS)
     start = lambda: notifications.ingest_from_notifications(
-        spark, notifications.event_stream(spark, f"{run}/events/arrival-*"), files, records, name,
+        spark, notifications.event_stream(spark, f"{run}/events/arrival-*"), lambda: files, lambda: records, name,
         f"{run}/checkpoints", f"{run}/work").awaitTermination()
     n = land(spark, evs[:4], EVENT_SCHEMA, f"{run}/events", 0)
     start()
@@ -128,8 +128,32 @@ def test_dedupe_notifications_keeps_one_per_change(spark):
     start()
     land(spark, evs[3:], EVENT_SCHEMA, f"{run}/events", n)
     start()
-    rows = spark.read.parquet(f"{run}/out").collect()
-    assert sorted((r["object_key"], r["sequencer"]) for r in rows) == sorted({(e[4], e[7]) for e in evs})
+    want = {}
+    for e in evs:
+        if e[3].startswith("ObjectCreated"):
+            want.setdefault((e[4], e[7]), []).append(e)
+    want = {(*k, min(e[2] for e in v), min(e[1] for e in v), len(v), max(e[5] for e in v)) for k, v in want.items()}
+    rows = notifications.object_changes(spark, f"{run}/out").collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+
+
+def test_an_object_listed_after_its_notification_is_loaded_later(spark):
+    files, records = build_stage(spark)
+    run = new_run_dir(spark, "pending-test")
+    name = ingest.create_ingest_table(spark, unique_name("pending_test"), f"{run}/table")
+    evs = [e for e in events(EVENTS) if e[3].startswith("ObjectCreated")]
+    listed = [files.limit(0), files]
+    start = lambda: notifications.ingest_from_notifications(
+        spark, notifications.event_stream(spark, f"{run}/events/arrival-*"), lambda: listed[0], lambda: records, name,
+        f"{run}/checkpoints", f"{run}/work").awaitTermination()
+    n = land(spark, evs[:-1], EVENT_SCHEMA, f"{run}/events", 0)
+    start()
+    assert spark.table(name).count() == 0
+    listed.pop(0)
+    land(spark, evs[-1:], EVENT_SCHEMA, f"{run}/events", n)
+    start()
+    notified = files.filter(F.col("path").isin([e[4] for e in evs]))
+    assert sorted(map(tuple, spark.table(name).collect()), key=repr) == batch_rows(spark, Stage(notified, records))
 
 
 def test_streaming_clean_equals_batch_clean(spark):

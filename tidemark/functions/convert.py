@@ -23,7 +23,7 @@ def int_from_text(text: Column) -> Column:
 
 def double_from_text(text: Column) -> Column:
     """Any number, including NaN and Infinity; 'NA' and words give null."""
-    return text.try_cast("double")
+    return F.when(~text.rlike("[0-9.][dDfF] *$"), text.try_cast("double"))
 
 
 def timestamp_ntz_from_text(text: Column) -> Column:

@@ -42,7 +42,8 @@ def int_from_text(text: str) -> str:
 
 
 def double_from_text(text: str) -> str:
-    return f"try_cast({text} AS DOUBLE)"
+    # A cast alone would read Java literals such as 12d.
+    return f"CASE WHEN NOT {text} RLIKE '[0-9.][dDfF] *$' THEN try_cast({text} AS DOUBLE) END"
 
 
 def timestamp_ntz_from_text(text: str) -> str:

@@ -94,13 +94,13 @@ def file_plan(files: DataFrame, mode: str = BY_NAME, pattern: str = PARQUET_PATT
         *[f"{_match_sql(c, mode)} AS `_m_{c}`" for c in TABLE_COLUMNS],
     )
     cols = ["file_id", "path", "modified_at", "selected", "has_schema"]
-    errors = [f"CASE WHEN file_schema IS NULL THEN {_error_sql('NULL', 'NULL', 'NULL', repr('unreadable Parquet footer'))} END"]
+    errors = [f"CASE WHEN file_schema IS NULL THEN {_error_sql('NULL', 'NULL', 'NULL', repr('unreadable'))} END"]
     if mode == BY_NAME:
         lowered = "transform(file_schema, f -> lower(f.name))"
         dupes = f"array_distinct(filter({lowered}, n -> size(filter({lowered}, m -> m = n)) > 1))"
         errors.append(
             f"CASE WHEN size({dupes}) > 0 THEN "
-            f"{_error_sql(f'array_join({dupes}, {chr(39)},{chr(39)})', 'NULL', 'NULL', repr('column names differ only by case'))} END"
+            f"{_error_sql(f'array_join({dupes}, {chr(39)},{chr(39)})', 'NULL', 'NULL', repr('type'))} END"
         )
     for field in TABLE_SCHEMA.fields:
         c, target = field.name, field.dataType
@@ -112,9 +112,9 @@ def file_plan(files: DataFrame, mode: str = BY_NAME, pattern: str = PARQUET_PATT
             kind = repr(target.simpleString())
             errors.append(
                 f"CASE WHEN ({verdict}) = 'truncate' THEN "
-                f"{_error_sql(repr(c), 'NULL', kind, f'concat({m}.type, {chr(39)} does not load into date{chr(39)})')} "
+                f"{_error_sql(repr(c), 'NULL', kind, repr('type'))} "
                 f"WHEN ({verdict}) = 'bad' THEN "
-                f"{_error_sql(repr(c), 'NULL', kind, f'concat({m}.type, {chr(39)} is not convertible{chr(39)})')} END"
+                f"{_error_sql(repr(c), 'NULL', kind, repr('type'))} END"
             )
     # Bindings travel as two arrays (file column name and type per table column) so a
     # record joined with its file's plan stays narrow enough for generated code.
@@ -127,11 +127,11 @@ def file_plan(files: DataFrame, mode: str = BY_NAME, pattern: str = PARQUET_PATT
 def _value_sql(text: str, target: T.DataType) -> str:
     """Convert a record value's text to a table type; null when it does not convert."""
     if isinstance(target, T.IntegerType):
-        d = f"try_cast({text} AS DOUBLE)"
+        d = S.double_from_text(text)
         whole = f"CASE WHEN {d} = floor({d}) AND abs({d}) <= 2147483647 THEN CAST({d} AS INT) END"
         return f"coalesce({S.int_from_text(text)}, {whole})"
     if isinstance(target, T.DoubleType):
-        return f"try_cast({text} AS DOUBLE)"
+        return S.double_from_text(text)
     if isinstance(target, T.DateType):
         return S.lenient_date(text)
     if isinstance(target, T.TimestampNTZType):
@@ -167,13 +167,13 @@ def conform_records(records: DataFrame, plan: DataFrame) -> DataFrame:
         kind = target.simpleString()
         failures.append(
             f"CASE WHEN {raw} IS NOT NULL AND ({value}) IS NULL THEN "
-            f"{_error_sql(repr(c), raw, repr(kind), f'concat({chr(39)}cannot convert {chr(39)}, _typ[{i}], {chr(39)} value to {kind}{chr(39)})')} END"
+            f"{_error_sql(repr(c), raw, repr(kind), repr('conversion'))} END"
         )
         if c in PERIOD_COLUMNS:
             truncations.append(f"CASE WHEN `_how_{c}` = 'truncate' AND {raw} IS NOT NULL THEN 1 ELSE 0 END")
     failures.append(
         f"CASE WHEN _unparsed AND record IS NOT NULL THEN "
-        f"{_error_sql('NULL', 'record', 'NULL', repr('record is not a JSON object'))} END"
+        f"{_error_sql('NULL', 'record', 'NULL', repr('conversion'))} END"
     )
     typed = raws.selectExpr(
         "file_id", "path", "row_index", *values,
@@ -235,7 +235,11 @@ def file_status(plan: DataFrame, conformed: DataFrame) -> DataFrame:
 
 
 def load_errors(plan: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Every error a dry run reports: file errors (null row_index) and failing cells."""
+    """Every error a dry run reports: file errors (null row_index) and failing cells.
+
+    ``reason`` is ``unreadable`` (no footer), ``type`` (a column that can't load, or names equal but for case)
+    or ``conversion`` (a cell's text).
+    """
     file_level = plan.filter(F.col("selected")).select(
         "path", F.lit(None).cast("bigint").alias("row_index"), F.explode("file_errors").alias("e")
     )

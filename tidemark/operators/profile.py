@@ -35,8 +35,14 @@ def feed_null_profile(feed: DataFrame) -> DataFrame:
         F.count_if(is_present(cell) & (F.regexp_replace(cell, r"\s", "") == F.lit(""))).alias("blank_cells"),
     )
     position = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("column_name")).cast("int")
-    return counts.select(position.alias("position"), "column_name", "total_rows", "missing_cells",
-                         "na_cells", "nan_cells", "blank_cells")
+    return _every_column(counts, names).select(position.alias("position"), "column_name", "total_rows", "missing_cells",
+                                               "na_cells", "nan_cells", "blank_cells")
+
+
+def _every_column(counts: DataFrame, names: list[str]) -> DataFrame:
+    """Counts by ``column_name``, with zeros for columns of an empty feed."""
+    columns = counts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+    return columns.join(counts, "column_name", "left").fillna(0)
 
 
 def drop_reason_counts(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
@@ -57,7 +63,7 @@ def drop_reason_counts(feed: DataFrame, columns: list[str] = FEED_COLUMNS) -> Da
         F.count_if(F.col("missing")).alias("rows_missing"),
         F.count_if(F.col("_first") == position).alias("first_missing"),
     )
-    return per_column.select("column_name", "rows_missing", "first_missing")
+    return _every_column(per_column, columns).select("column_name", "rows_missing", "first_missing")
 
 
 def invalid_period_values(feed: DataFrame, columns: list[str] = PERIOD_COLUMNS) -> DataFrame:

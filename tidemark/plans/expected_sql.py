@@ -56,7 +56,7 @@ SELECT_COLUMNS = f"SELECT {', '.join(FEED_COLUMNS)} FROM market_feed"
 
 DROP_NULL_ROWS = f"SELECT {', '.join(FEED_COLUMNS)} FROM market_feed WHERE {_present_all(FEED_COLUMNS)}"
 
-STRIP_COMMAS = "SELECT city AS city_text, replace(city, ',', '') AS city FROM market_feed"
+STRIP_COMMAS = "SELECT table_id, city, replace(city, ',', '') AS city_clean FROM market_feed"
 
 CAST_DATES = f"""
 SELECT period_begin AS period_begin_text, period_end AS period_end_text,
@@ -169,10 +169,9 @@ FROM (SELECT state_code, period_begin_in_years, property_type_id, sum(homes_sold
 WINDOW w AS (PARTITION BY state_code, period_begin_in_years)"""
 
 SUPPLY_HISTOGRAM = """
-SELECT state_code, CAST(floor(months_of_supply) AS INT) AS bucket_start,
-       CAST(floor(months_of_supply) AS INT) + 1 AS bucket_end, count(*) AS rows
+SELECT state_code, CAST(least(floor(months_of_supply), 12) AS INT) AS bucket, count(*) AS rows
 FROM market_stats WHERE months_of_supply IS NOT NULL AND NOT isnan(months_of_supply) AND months_of_supply >= 0
-GROUP BY state_code, floor(months_of_supply)"""
+GROUP BY state_code, least(floor(months_of_supply), 12)"""
 
 FEED_FRESHNESS = """
 SELECT state_code, max(last_updated) AS latest_update, max(period_end) AS latest_period_end, count(*) AS rows
@@ -243,10 +242,11 @@ TOP_CITIES_BY_PRICE = f"""
 WITH base AS (SELECT * FROM market_stats WHERE {_MONTHLY_ALL_RES} AND period_begin IS NOT NULL),
 month AS (SELECT * FROM base WHERE period_begin = (SELECT max(period_begin) FROM base)),
 kv AS ({_key_values(['median_sale_price'], source='month')}),
-names AS (SELECT table_id, arg_max(struct_pack(state_code := state_code, city := city),
-                                    coalesce(last_updated, {_OLDEST})) AS w FROM month GROUP BY table_id)
+versions AS (SELECT table_id, coalesce(last_updated, {_OLDEST}) AS version, min(state_code) AS state_code, min(city) AS city
+             FROM month GROUP BY ALL),
+names AS (SELECT table_id, arg_max(struct_pack(state_code := state_code, city := city), version) AS w FROM versions GROUP BY table_id)
 SELECT * FROM (
-  SELECT n.w.state_code AS state_code, k.period_begin,
+  SELECT n.w.state_code AS state_code,
          CAST(row_number() OVER (PARTITION BY n.w.state_code ORDER BY k.median_sale_price DESC, k.table_id ASC NULLS LAST) AS INT) AS rank,
          k.table_id, n.w.city AS city, k.median_sale_price
   FROM kv k LEFT JOIN names n ON k.table_id IS NOT DISTINCT FROM n.table_id
@@ -584,20 +584,20 @@ def _validate_sql() -> str:
     branches = [
         "SELECT path, CAST(NULL AS BIGINT) AS row_index, CAST(NULL AS VARCHAR) AS column_name, "
         "CAST(NULL AS VARCHAR) AS value, CAST(NULL AS VARCHAR) AS expected_type, "
-        "'unreadable Parquet footer' AS reason FROM files WHERE selected AND file_schema IS NULL"
+        "'unreadable' AS reason FROM files WHERE selected AND file_schema IS NULL"
     ]
     for f in TABLE_SCHEMA.fields:
         t = f.dataType.simpleString()
         m = f"_m_{f.name}"
         verdict = _verdict_sql(f"{m}.type", t)
-        for kind, reason in (("truncate", "' does not load into date'"), ("bad", "' is not convertible'")):
+        for kind in ("truncate", "bad"):
             branches.append(
-                f"SELECT path, NULL, '{f.name}', NULL, '{t}', {m}.type || {reason} FROM files "
+                f"SELECT path, NULL, '{f.name}', NULL, '{t}', 'type' FROM files "
                 f"WHERE selected AND {m} IS NOT NULL AND {verdict} = '{kind}'"
             )
         raw = f"CASE WHEN f.{m} IS NOT NULL THEN {_json_text(f'f.{m}.name')} END"
         branches.append(
-            f"SELECT f.path, r.row_index, '{f.name}', {raw}, '{t}', 'cannot convert ' || f.{m}.type || ' value to {t}' "
+            f"SELECT f.path, r.row_index, '{f.name}', {raw}, '{t}', 'conversion' "
             f"FROM staged_rows r JOIN files f USING (file_id) WHERE f.selected AND f.file_schema IS NOT NULL "
             f"AND ({raw}) IS NOT NULL AND ({_value_sql(raw, t)}) IS NULL"
         )
@@ -653,3 +653,8 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
        time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
        count(*) AS files, sum(size_bytes) AS bytes
 FROM c GROUP BY ALL"""
+
+STREAM_DEDUPE_NOTIFICATIONS = """
+SELECT object_key, sequencer, min(event_time) AS event_time, min(received_at) AS first_received_at,
+       count(*) AS deliveries, max(size_bytes) AS size_bytes
+FROM file_events WHERE event_name LIKE 'ObjectCreated%' GROUP BY object_key, sequencer"""

@@ -59,8 +59,7 @@ def drop_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strip_commas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row's city as published and with its commas removed."""
-    feed = _feed(spark, tables_dir)
-    return feed.select(F.col("city").alias("city_text"), clean.strip_commas(F.col("city")).alias("city"))
+    return _feed(spark, tables_dir).select("table_id", "city", clean.strip_commas(F.col("city")).alias("city_clean"))
 
 
 def cast_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

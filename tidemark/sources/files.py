@@ -38,13 +38,13 @@ class LandResult:
 def land_raw(spark: SparkSession, feed: DataFrame, raw_dir: str, mode: str = "skip") -> LandResult:
     """Keep an uncleaned copy of the feed in the raw zone, as splittable Parquet.
 
-    ``skip`` (the default) leaves an existing copy untouched and says so; ``overwrite``
-    replaces an earlier copy, when the caller asks for it; ``new`` requires that no copy
+    ``skip`` (the default) leaves a complete copy untouched and says so, and fails on one without its
+    success marker, which an interrupted run left; ``overwrite`` replaces an earlier copy, when the caller asks for it; ``new`` requires that no copy
     exists. Values are kept exactly: all columns stay text.
     """
     if mode not in ("overwrite", "skip", "new"):
         raise ValueError(f"unknown land mode {mode!r}")
-    if mode == "skip" and path_exists(spark, raw_dir):
+    if mode == "skip" and has_success_marker(spark, raw_dir):
         return LandResult(raw_dir, False, f"raw copy already present at {raw_dir}; left untouched")
     feed.write.mode("overwrite" if mode == "overwrite" else "errorifexists").parquet(raw_dir)
     return LandResult(raw_dir, True, f"raw copy written to {raw_dir}")

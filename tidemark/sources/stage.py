@@ -120,7 +120,7 @@ def _footer_reader():
                     with open_file(path) as handle:
                         schema = pq.read_schema(handle)
                     schemas.append([{"name": f.name, "type": type_name(f.type)} for f in schema])
-                except Exception:
+                except pa.ArrowInvalid:  # not Parquet, or cut short; other failures are retried
                     schemas.append(None)
             yield pd.DataFrame({"path": pdf["path"], "file_schema": schemas})
 

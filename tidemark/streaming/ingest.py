@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,6 @@ from tidemark.sources.stage import PARQUET_PATTERN, Stage
 
 log = logging.getLogger(__name__)
 
-EPOCH_PROPERTY = "tidemark.ingest.epoch"
-
 LISTING_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -58,7 +57,7 @@ def create_ingest_table(spark: SparkSession, name: str, root: str) -> str:
     location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     spark.sql(
         f"CREATE TABLE {store} ({cols}) USING parquet PARTITIONED BY (load_id) LOCATION '{location}' "
-        f"TBLPROPERTIES ('{EPOCH_PROPERTY}' = '{uuid.uuid4().hex}')"
+        f"TBLPROPERTIES ('{tables.EPOCH_PROPERTY}' = '{uuid.uuid4().hex}')"
     )
     spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(TABLE_COLUMNS)} FROM {store}")
     return name
@@ -66,7 +65,7 @@ def create_ingest_table(spark: SparkSession, name: str, root: str) -> str:
 
 def ingest_checkpoint(spark: SparkSession, name: str, checkpoint_root: str) -> str:
     """The checkpoint folder of the table's current epoch."""
-    epoch = tables.table_property(spark, loads_table(name), EPOCH_PROPERTY)
+    epoch = tables.table_property(spark, loads_table(name), tables.EPOCH_PROPERTY)
     return f"{checkpoint_root.rstrip('/')}/{name}/{epoch}"
 
 
@@ -105,13 +104,13 @@ def _batch_stage(files: DataFrame, records: DataFrame) -> Stage:
     return Stage(files, records.filter(F.col("file_id").isin(ids)))
 
 
-def auto_ingest(spark: SparkSession, listing: DataFrame, records: DataFrame, name: str,
+def auto_ingest(spark: SparkSession, listing: DataFrame, records: Callable[[], DataFrame], name: str,
                 checkpoint_root: str, work_dir: str, mode: str = load.BY_NAME,
                 pattern: str = PARQUET_PATTERN, trigger: dict | None = None) -> StreamingQuery:
     """Start loading every new staged file under the prefix into the stream-fed table ``name``.
 
-    ``listing`` is a streaming DataFrame of stage listing rows; ``records`` holds the
-    staged records. Each micro-batch keeps its per-file verdicts under
+    ``listing`` is a streaming DataFrame of stage listing rows; ``records`` reads the
+    staged records; every micro-batch calls it, since records arrive while the stream runs. Each micro-batch keeps its per-file verdicts under
     ``work_dir/status`` so skipped files stay reported. ``trigger`` defaults to
     ``availableNow`` (load what is there, then stop).
     """
@@ -122,7 +121,7 @@ def auto_ingest(spark: SparkSession, listing: DataFrame, records: DataFrame, nam
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        stage = _batch_stage(batch, records)
+        stage = _batch_stage(batch, records())
         attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
         result = load.prepare_load(spark, stage, attempt, mode, pattern)
         write_batch(result.loaded, name, f"{epoch}-{batch_id}")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,20 +104,41 @@ def arrival_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     ).select("window_start", "v.window_end", "v.files", "v.bytes")
 
 
-def dedupe_notifications(events: DataFrame, out_dir: str, checkpoint: str, lateness: str = "24 hours",
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Write one record per object change to a Parquet sink (exactly once through the checkpoint)."""
+def dedupe_notifications(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep one record per created object's change up to date under ``out_dir``; ``object_changes`` reads them.
+
+    Deliveries count however late they come, so the state holds every change of the stream. A
+    micro-batch writes the records it changed into its own folder, replaced if it is replayed.
+    """
+    created = events.filter(F.col("event_name").startswith(CREATED_PREFIX))
+    changes = created.groupBy("object_key", "sequencer").agg(
+        F.min("event_time").alias("event_time"), F.min("received_at").alias("first_received_at"),
+        F.count(F.lit(1)).alias("deliveries"), F.max("size_bytes").alias("size_bytes"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{out_dir}/batch={batch_id:012d}"
+        )
+
     return (
-        distinct_changes(events, lateness)
-        .writeStream.format("parquet")
-        .option("path", out_dir)
+        changes.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def ingest_from_notifications(spark: SparkSession, events: DataFrame, files: DataFrame, records: DataFrame,
+def object_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest record of every change written by ``dedupe_notifications``."""
+    values = F.struct("event_time", "first_received_at", "deliveries", "size_bytes")
+    updates = spark.read.parquet(f"{out_dir}/batch=*")
+    return updates.groupBy("object_key", "sequencer").agg(F.max_by(values, "batch_id").alias("v")).select("object_key", "sequencer", "v.*")
+
+
+def ingest_from_notifications(spark: SparkSession, events: DataFrame, files: Callable[[], DataFrame],
+                              records: Callable[[], DataFrame],
                               name: str, checkpoint_root: str, work_dir: str, mode: str = load.BY_NAME,
                               pattern: str = PARQUET_PATTERN, trigger: dict | None = None) -> StreamingQuery:
     """Load each created Parquet object once into the stream-fed table ``name``.
@@ -124,19 +146,25 @@ def ingest_from_notifications(spark: SparkSession, events: DataFrame, files: Dat
     Creation notifications are de-duplicated by object key in streaming state kept in
     the checkpoint, so a redelivery, or any later notification for an object already
     handled, loads nothing, also after a restart. Removals unload nothing. The state
-    holds one entry per distinct object. ``files`` is the stage listing used to find a
-    notified object's schema.
+    holds one entry per distinct object. ``files`` reads the stage listing,
+    where a notified object's schema stands, and ``records`` the staged records; every micro-batch
+    reads both anew. An object that isn't listed yet stays pending and is looked up again with the next batch.
     """
     checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
     epoch = checkpoint.rstrip("/").rsplit("/", 1)[-1]
     firsts = created_parquet(events, pattern).dropDuplicates(["object_key"])
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        keys = batch.select(F.col("object_key").alias("path")).distinct()
-        notified = files.join(keys, "path", "left_semi")
+        keys = batch.select(F.col("object_key").alias("path"))
+        pending = f"{work_dir}/pending/{epoch}"
+        if batch_id:
+            keys = keys.unionByName(spark.read.schema("path string").parquet(f"{pending}-{batch_id - 1}"))
+        keys, listed = keys.distinct(), files()
+        keys.join(listed, "path", "left_anti").write.mode("overwrite").parquet(f"{pending}-{batch_id}")
+        notified = listed.join(keys, "path", "left_semi")
         if notified.isEmpty():
             return
-        stage = _batch_stage(notified, records)
+        stage = _batch_stage(notified, records())
         attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
         result = load.prepare_load(spark, stage, attempt, mode, pattern)
         write_batch(result.loaded, name, f"{epoch}-{batch_id}")

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from tidemark.schemas import TABLE_COLUMNS, TABLE_SCHEMA
 
+EPOCH_PROPERTY = "tidemark.ingest.epoch"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -28,16 +30,16 @@ def recreate_table(spark: SparkSession, name: str, root: str, schema: T.StructTy
                    database: str | None = None, properties: dict[str, str] | None = None) -> str:
     """Drop ``name`` if it exists and create it empty, typed by ``schema``, with data below ``root``.
 
+    Every new table gets an epoch of its own (a table property), which tells it from its predecessors.
+
     Creates ``database`` first when given. Returns the qualified table name.
     """
     qualified = f"{database}.{name}" if database else name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    props = properties or {}
-    tblprops = ""
-    if props:
-        tblprops = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in props.items()) + ")"
+    props = {EPOCH_PROPERTY: uuid.uuid4().hex} | (properties or {})
+    tblprops = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in props.items()) + ")"
     spark.sql(
         f"CREATE TABLE {qualified} ({_ddl(schema)}) USING parquet LOCATION '{_new_version(root)}'{tblprops}"
     )
