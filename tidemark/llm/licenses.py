@@ -73,7 +73,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, least: f
             )
         )
         pairs = windows.withColumn("bands", values).select("doc_id", "word", "window", F.explode(F.filter(candidates, lambda c: F.exists(
-            F.zip_with("bands", c["bands"], lambda a, b: a == b), lambda same: same))).alias("near"))
+            F.zip_with("bands", c["bands"], lambda a, b: a == b), lambda same: same))).alias("near"))
         share = F.size(F.array_intersect("near.notice", "window")) / F.lit(size)
         matched = pairs.select("doc_id", "near.license", share.alias("containment"), "word").filter(F.col("containment") >= least)
         found = matched if found is None else found.unionByName(matched)

@@ -155,7 +155,7 @@ def _cut_out(length: int, as_text: bool):
                 [batch.column("doc"), pa.array([len(t.as_buffer()) for t in batch.column("text")], pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary()),
                  pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()})))],
                 ["doc", "n_bytes", "kept", "removed"],
-            )
+            )
 
     return cut
 
