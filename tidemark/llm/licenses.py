@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.sketches import shingle_hashes
+from tidemark.llm.storage import saved
 
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -57,7 +58,8 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, least: f
 
     # A window agrees with a notice only if it holds the shingle that has the notice's smallest hash.
     shingles = docs.select("doc_id", shingle_hashes(_normal(F.col("text")), words).alias("shingles"))
-    possible = shingles.filter(F.arrays_overlap("shingles", F.array(*map(F.lit, first))))
+    # Written once: notices of each length read it again.
+    possible = saved(shingles.filter(F.arrays_overlap("shingles", F.array(*map(F.lit, first)))), "notice-candidates")
     found = None
     for size in sorted({len(r["notice"]) for r in rows}):
         step = max(1, size // 4)
