@@ -12,7 +12,7 @@ import pytest
 
 from tidemark.llm import anchors, licenses, mixing, packing, quality, repeats, resampling, simhash, sketches, suffixes, tokens, trees, urls
 from tidemark.llm.components import connected_components
-from tidemark.llm.encoding import default_tokenizer
+from tidemark.llm.encoding import Encoder, default_tokenizer
 
 SCHEMA = "doc_id long, text string, source string, kept string"
 WORDS = "river stone lamp orchard quiet seven market window copper field morning letter harbor travel music winter".split()
@@ -98,6 +98,14 @@ def test_token_counts_and_packing_keep_every_token(docs):
     assert len(sequences) <= math.ceil(sum(map(len, whole.values())) / 60)
 
 
+def test_long_runs_of_one_character_are_encoded():
+    from tokenizers import Tokenizer
+
+    reference, enc = Tokenizer.from_file(default_tokenizer()), Encoder(default_tokenizer())
+    for text in ("a" + " " * 1_500_000 + "b", "\n" * 1_500_000, "=" * 5000, "x" * 5000 + " y"):
+        assert np.frombuffer(enc.encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_near_duplicate_groups_match_all_pairs(docs):
     found = simhash.near_duplicate_groups(docs).collect()
     prints = {(r["doc_id"], int(r["fingerprint"], 16)) for r in found}

@@ -23,6 +23,8 @@ SAFE_CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}][^{SPACE}])")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEGMENT_CHARS = 1 << 19
 MAX_KNOWN_PIECES = 400_000
+# The faster library runs out of stack on long runs of white space.
+MAX_PLAIN_CHARS = 1000
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -92,7 +94,7 @@ class Encoder:
         return b"".join(parts)
 
     def learn(self, pieces: list[str]) -> None:
-        plain = self.plain and [p for p in pieces if not (self.added and self.added.search(p))]
+        plain = self.plain and [p for p in pieces if len(p) <= MAX_PLAIN_CHARS and not (self.added and self.added.search(p))]
         for piece in plain or ():
             self.known[piece] = array("I", self.plain.encode_ordinary(piece)).tobytes()
         rest = list(set(pieces).difference(plain)) if plain else pieces
