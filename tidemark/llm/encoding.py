@@ -1,9 +1,8 @@
-"""Token ids of whole texts, encoded in batches of distinct pieces.
+"""Token ids of whole texts, long ones encoded part by part.
 
 A byte-level BPE tokenizer treats a text as a row of independent pieces: no token ever spans
 a place where a single white-space character stands between two other characters (the white
-space belongs to what follows). Cutting there changes no id. Words repeat so often that each
-worker encodes a distinct piece once and then only looks it up.
+space belongs to what follows). Cutting there changes no id.
 """
 
 from __future__ import annotations
@@ -17,14 +16,12 @@ from collections.abc import Iterator
 
 # White space as tokenizers see it; Python's own class has four control characters more.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}][^{SPACE}])|[{SPACE}]+")
 SAFE_CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}][^{SPACE}])")
 # How byte-level BPE splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEGMENT_CHARS = 1 << 19
-MAX_KNOWN_PIECES = 400_000
-# The faster library runs out of stack on long runs of white space.
-MAX_PLAIN_CHARS = 1000
+# The faster library runs out of stack on much longer runs of white space than this.
+LONG_SPACE = re.compile(f"[{SPACE}]{{1000}}")
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -64,46 +61,20 @@ class Encoder:
             and rules.get("normalizer") is None
         )
         added = [t["content"] for t in rules.get("added_tokens") or []]
-        self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+        self.added = re.compile("|".join(map(re.escape, added))) if added else None
         self.plain = _plain_encoding(rules["model"]["vocab"], rules["model"]["merges"], added) if self.cuts else None
-        self.known: dict[str, bytes] = {}
-
-    def pieces(self, text: str) -> list[str]:
-        if not self.cuts:
-            return [text]
-        if self.added is None or not self.added.search(text):
-            return PIECE.findall(text)
-        # Added tokens are recognised first; the text around them is split on its own.
-        out: list[str] = []
-        for i, part in enumerate(self.added.split(text)):
-            out.extend([part] if i % 2 else PIECE.findall(part))
-        return out
 
     def encode(self, text: str) -> bytes:
-        parts = []
-        for segment in segments(text) if self.cuts else [text]:
-            pieces = self.pieces(segment)
-            known = self.known
-            new = set(pieces).difference(known)
-            if new:
-                if len(known) + len(new) > MAX_KNOWN_PIECES:
-                    known.clear()
-                    new = set(pieces)
-                self.learn(list(new))
-            parts.append(b"".join(map(known.__getitem__, pieces)))
-        return b"".join(parts)
-
-    def learn(self, pieces: list[str]) -> None:
-        plain = self.plain and [p for p in pieces if len(p) <= MAX_PLAIN_CHARS and not (self.added and self.added.search(p))]
-        for piece in plain or ():
-            self.known[piece] = array("I", self.plain.encode_ordinary(piece)).tobytes()
-        rest = list(set(pieces).difference(plain)) if plain else pieces
-        for piece, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[piece] = array("I", e.ids).tobytes()
+        return b"".join(array("I", self._ids(part)).tobytes() for part in (segments(text) if self.cuts else [text]))
+
+    def _ids(self, text: str) -> list[int]:
+        if self.plain and not (self.added and self.added.search(text)) and not LONG_SPACE.search(text):
+            return self.plain.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _plain_encoding(vocabulary: dict[str, int], merges: list, added: list[str]):
-    """The same merges for a library that encodes short pieces several times faster; None if it can't follow them.
+    """The same merges for a library that encodes several times faster; None if it can't follow them.
 
     It always merges the pair with the lowest id, so ids must follow the order of the merges.
     """
