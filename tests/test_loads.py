@@ -140,3 +140,43 @@ def test_stage_read_from_real_parquet_files(spark, sf001, tmp_path):
                       "broken.parquet": "skipped", "notes.txt": "ignored"}
     want = sorted(map(tuple, rows.collect()), key=repr)
     assert sorted(map(tuple, table.collect()), key=repr) == sorted(want * 2, key=repr)
+
+
+def test_one_named_file_is_checked_on_its_own(spark, stage):
+    paths = {r["path"].rsplit("/", 1)[1]: r["path"] for r in stage.files.select("path").collect()}
+    errors = load.validate_file(spark, stage, paths["bad_cell.parquet"], new_run_dir(spark, "validate-test")).collect()
+    assert [(e["row_index"], e["column_name"], e["value"], e["reason"]) for e in errors] == [(1, "median_sale_price", "NA", "conversion")]
+    with pytest.raises(ValueError, match="no staged file"):
+        load.validate_file(spark, stage, "elsewhere.parquet", new_run_dir(spark, "validate-test"))
+
+
+def test_names_equal_but_for_case_are_reported_for_their_column(spark):
+    schema = "file_id bigint, path string, modified_at timestamp, file_schema array<struct<name:string,type:string>>"
+    columns = [("City", "string"), ("city", "string"), ("median_dom", "string"), ("Note", "string"), ("note", "string")]
+    files = spark.createDataFrame([(1, "a/x.parquet", dt.datetime(2025, 1, 1), columns)], schema)
+    record = '{"City": "A", "city": "B", "median_dom": "NA", "Note": "", "note": ""}'
+    records = spark.createDataFrame([(1, 0, record)], "file_id bigint, row_index bigint, record string")
+    errors = load.validate_file(spark, Stage(files, records), "a/x.parquet", new_run_dir(spark, "validate-test")).collect()
+    assert {(e["row_index"], e["column_name"], e["expected_type"], e["reason"]) for e in errors} == {
+        (None, "city", "string", "name"), (0, "median_dom", "double", "conversion")
+    }
+
+
+def test_skipped_files_load_through_the_callers_expressions(spark, stage):
+    table = tables.recreate_table(spark, unique_name("recovered_test"), new_run_dir(spark, "recovered-test"))
+    expressions = ["NULL"] * len(TABLE_COLUMNS)
+    expressions[TABLE_COLUMNS.index("table_id")] = "try_cast(record['table_id'] AS INT) + 1000"
+    files = load.recover_skipped_files(spark, stage, expressions, table, new_run_dir(spark, "recover-test"))
+    got = {r["path"].rsplit("/", 1)[1]: r["recovered"] for r in files.collect()}
+    assert got == {"bad_cell.parquet": True, "timestamp_periods.parquet": True, "truncated.parquet": False, "dupe_names.parquet": False}
+    rows = spark.table(table).collect()
+    assert rows and all(r["table_id"] > 1000 and r["city"] is None for r in rows)
+    with pytest.raises(ValueError, match="27 expressions"):
+        load.recover_skipped_files(spark, stage, expressions[1:], table, new_run_dir(spark, "recover-test"))
+
+
+def test_a_load_can_stop_on_any_error(spark, stage):
+    table = tables.recreate_table(spark, unique_name("abort_test"), new_run_dir(spark, "abort-test-table"))
+    with pytest.raises(load.LoadFailed, match="4 staged files"):
+        load.load_stage(spark, stage, table, new_run_dir(spark, "abort-test"), on_error="abort")
+    assert spark.table(table).count() == 0

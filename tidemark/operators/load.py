@@ -253,11 +253,12 @@ def load_errors(plan: DataFrame, conformed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did: per-file verdicts, all errors, and the rows it appended."""
+    """What a load did: per-file verdicts, all errors, the rows it appended, and all converted records with their ``file_id``."""
 
     status: DataFrame
     errors: DataFrame
     loaded: DataFrame
+    conformed: DataFrame
 
 
 def prepare_load(spark: SparkSession, stage: Stage, run_dir: str, mode: str = BY_NAME,
@@ -276,7 +277,7 @@ def prepare_load(spark: SparkSession, stage: Stage, run_dir: str, mode: str = BY
     status = spark.read.parquet(status_path)
     good = status.filter(F.col("status") == "loaded").select("file_id")
     loaded = conformed.join(good, "file_id", "left_semi").select(*TABLE_COLUMNS)
-    return LoadResult(status=status, errors=load_errors(plan, conformed), loaded=loaded)
+    return LoadResult(status=status, errors=load_errors(plan, conformed), loaded=loaded, conformed=conformed)
 
 
 def validate_stage(spark: SparkSession, stage: Stage, run_dir: str, mode: str = BY_NAME) -> DataFrame:
@@ -284,13 +285,89 @@ def validate_stage(spark: SparkSession, stage: Stage, run_dir: str, mode: str =
     return prepare_load(spark, stage, run_dir, mode).errors
 
 
-def load_stage(spark: SparkSession, stage: Stage, table: str, run_dir: str, mode: str = BY_NAME) -> LoadResult:
-    """Append every loadable staged file into ``table``; files with errors are skipped and reported."""
+class LoadFailed(RuntimeError):
+    """A staged file has errors and the load was to stop on any; the table was left unchanged."""
+
+
+def load_stage(spark: SparkSession, stage: Stage, table: str, run_dir: str, mode: str = BY_NAME,
+               on_error: str = "skip_file") -> LoadResult:
+    """Append every loadable staged file into ``table``; files with errors are skipped and reported.
+
+    With ``on_error="abort"`` any such file raises ``LoadFailed`` before anything is appended.
+    """
+    if on_error not in ("skip_file", "abort"):
+        raise ValueError(f"unknown on_error {on_error!r}")
     result = prepare_load(spark, stage, run_dir, mode)
+    failing = result.status.filter("status = 'skipped'").count() if on_error == "abort" else 0
+    if failing:
+        raise LoadFailed(f"{failing} staged files have errors; see {run_dir}/file_status")
     result.loaded.write.insertInto(table)
     return result
 
 
+def validate_file(spark: SparkSession, stage: Stage, path: str, run_dir: str) -> DataFrame:
+    """Dry run of one staged file: every error that keeps it out of a by-name load; the table is not touched.
+
+    Errors are those of ``validate_stage``, but two file columns for one table column give an error named
+    ``name`` for that column, whose cells are not checked. Raises ``ValueError`` if the stage has no such file.
+    """
+    listed = stage.files.filter(F.col("path") == path)
+    found = listed.select("file_schema").first()
+    if found is None:
+        raise ValueError(f"no staged file {path!r}")
+    names = [f["name"].lower() for f in found["file_schema"] or ()]
+    doubled = [(f.name, f.dataType.simpleString()) for f in TABLE_SCHEMA.fields if names.count(f.name) > 1]
+    errors = validate_stage(spark, stage.restrict(listed), run_dir)
+    if len(set(names)) == len(names):
+        return errors
+    by_name = spark.createDataFrame([(path, None, c, None, kind, "name") for c, kind in doubled], errors.schema)
+    # An error without a type is the one that names all doubled columns at once.
+    others = errors.filter(F.col("expected_type").isNotNull() & ~F.col("column_name").isin([c for c, _ in doubled]))
+    return others.unionByName(by_name)
+
+
+def load_whole_snapshots(spark: SparkSession, stage: Stage, table: str, run_dir: str) -> DataFrame:
+    """Append each snapshot (the staged files of one folder) completely, or not at all if any of its files fails.
+
+    Returns one row per snapshot: ``snapshot``, ``files``, ``failing_files`` and ``rows_loaded``.
+    """
+    result = prepare_load(spark, stage, run_dir)
+    files = result.status.filter("selected").withColumn("snapshot", F.regexp_replace("path", "/[^/]*$", ""))
+    failing = F.sort_array(F.collect_list(F.when(F.col("status") != "loaded", F.col("path"))))
+    snapshots = files.groupBy("snapshot").agg(
+        F.count("*").alias("files"), failing.alias("failing_files"), F.sum("rows_staged").alias("rows_staged")
+    )
+    whole = files.join(snapshots.filter(F.size("failing_files") == 0), "snapshot", "left_semi")
+    result.conformed.join(whole, "file_id", "left_semi").select(*TABLE_COLUMNS).write.insertInto(table)
+    rows_loaded = F.when(F.size("failing_files") == 0, F.col("rows_staged")).otherwise(0)
+    return snapshots.select("snapshot", "files", "failing_files", rows_loaded.alias("rows_loaded"))
+
+
+def repairing_expressions() -> list[str]:
+    """An expression per table column that takes the field of its name and gives null where its text does not convert."""
+    return [_value_sql(f"record['{f.name}']", f.dataType) for f in TABLE_SCHEMA.fields]
+
+
+def recover_skipped_files(spark: SparkSession, stage: Stage, expressions: list[str], table: str, run_dir: str) -> DataFrame:
+    """Append the readable files that a by-name load skips, through the caller's expressions.
+
+    The i-th SQL expression fills the i-th table column and reads fields as ``record['name']``: texts, under
+    lower-case names. Returns ``path`` and ``recovered`` for each skipped file; files without a
+    readable schema, or with names equal but for case, can't be recovered.
+    """
+    if len(expressions) != len(TABLE_COLUMNS):
+        raise ValueError(f"{len(expressions)} expressions for {len(TABLE_COLUMNS)} table columns")
+    skipped = prepare_load(spark, stage, run_dir).status.filter("status = 'skipped'")
+    names = F.transform("file_schema", lambda f: F.lower(f["name"]))
+    readable = F.coalesce(F.size(F.array_distinct(names)) == F.size(names), F.lit(False)) & F.col("file_schema").isNotNull()
+    files = stage.files.join(skipped, "file_id", "left_semi").select("file_id", "path", readable.alias("recovered"))
+    fields = F.transform_keys(F.from_json("record", _RECORD_MAP), lambda name, _: F.lower(name))
+    records = stage.records.join(files.filter("recovered"), "file_id", "left_semi").select(fields.alias("record"))
+    typed = [f"CAST({e} AS {f.dataType.simpleString()}) AS `{f.name}`" for e, f in zip(expressions, TABLE_SCHEMA.fields, strict=True)]
+    records.selectExpr(*typed).write.insertInto(table)
+    return files.select("path", "recovered")
+
+
 def schema_drift_report(files: DataFrame) -> DataFrame:
     """For each file with a readable schema, how its columns differ from the table's.
 

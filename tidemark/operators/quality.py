@@ -143,3 +143,16 @@ def city_directory(df: DataFrame) -> DataFrame:
         "table_id", "_l.city", "_l.state", "_l.state_code", "_l.parent_metro_region_metro_code",
         "first_period_begin", "last_period_begin", "rows",
     )
+
+
+def version_history(df: DataFrame) -> DataFrame:
+    """Every distinct row with ``valid_to``, when a later version of its market observation replaced it, and ``is_current``.
+
+    A missing publication time counts as the oldest. Different rows published at the same time share ``valid_to``.
+    """
+    newest_first = Window.partitionBy(*MARKET_KEY).orderBy(F.desc_nulls_last("last_updated"))
+    newer = F.lag("last_updated").over(newest_first)
+    # Set on the first row of each publication time only; the second window hands it to the others.
+    marked = dedupe_replayed_rows(df).withColumn("_newer", F.when(~newer.eqNullSafe(F.col("last_updated")), newer))
+    valid_to = F.last("_newer", ignorenulls=True).over(newest_first)
+    return marked.select(*TABLE_COLUMNS, valid_to.alias("valid_to")).withColumn("is_current", F.col("valid_to").isNull())

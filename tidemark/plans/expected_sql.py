@@ -9,6 +9,7 @@ output (samples, previews, models) have none.
 from __future__ import annotations
 
 from tidemark.schemas import (
+    TYPED_FEED_SCHEMA,
     FEED_COLUMNS,
     INT_COLUMNS,
     MEASURE_COLUMNS,
@@ -658,3 +659,77 @@ STREAM_DEDUPE_NOTIFICATIONS = """
 SELECT object_key, sequencer, min(event_time) AS event_time, min(received_at) AS first_received_at,
        count(*) AS deliveries, max(size_bytes) AS size_bytes
 FROM file_events WHERE event_name LIKE 'ObjectCreated%' GROUP BY object_key, sequencer"""
+
+_SAME_KEY = " AND ".join(f"e.{k} IS NOT DISTINCT FROM d.{k}" for k in _KEY.split(", "))
+
+VERSION_HISTORY = f"""
+WITH d AS (SELECT DISTINCT {_ALL} FROM market_stats),
+later AS (SELECT d.*, e.last_updated AS later FROM d LEFT JOIN d e ON {_SAME_KEY} AND e.last_updated > coalesce(d.last_updated, {_OLDEST}))
+SELECT {_ALL}, min(later) AS valid_to, min(later) IS NULL AS is_current FROM later GROUP BY {_ALL}"""
+
+MISSED_NOTIFICATIONS = """
+WITH e AS (
+  SELECT object_key AS path, max(event_time) AS last_event_time,
+         max(event_time) FILTER (WHERE event_name LIKE 'ObjectCreated%') AS made,
+         max(event_time) FILTER (WHERE event_name LIKE 'ObjectRemoved%') AS gone
+  FROM file_events WHERE event_name LIKE 'ObjectCreated%' OR event_name LIKE 'ObjectRemoved%' GROUP BY object_key),
+c AS (SELECT coalesce(f.path, e.path) AS path, f.path IS NOT NULL AS listed, made, coalesce(made > gone, made IS NOT NULL) AS there, last_event_time
+      FROM staged_files f FULL JOIN e ON f.path = e.path)
+SELECT path, CASE WHEN NOT listed THEN 'unlisted' WHEN made IS NULL THEN 'missed' ELSE 'removed' END AS problem, last_event_time
+FROM c WHERE path LIKE '%.parquet' AND listed <> there"""
+
+STATE_PRICE_INDEX = f"""
+WITH m AS (SELECT DISTINCT {_ALL} FROM market_stats
+           WHERE {_MONTHLY_ALL_RES} AND table_id IS NOT NULL AND period_begin IS NOT NULL),
+latest AS (SELECT * FROM m QUALIFY coalesce(last_updated, {_OLDEST}) = max(coalesce(last_updated, {_OLDEST}))
+           OVER (PARTITION BY state_code, table_id, period_begin)),
+months AS (SELECT state_code, table_id, period_begin, avg(median_sale_price) AS price FROM latest
+           WHERE median_sale_price > 0 AND NOT isnan(median_sale_price) GROUP BY ALL),
+years AS (SELECT coalesce(state_code, '?') AS s, table_id, year(period_begin) AS year, avg(price) AS price FROM months GROUP BY ALL),
+changes AS (SELECT a.s, a.year, count(b.price) AS cities, exp(avg(ln(a.price / b.price))) AS change
+            FROM years a LEFT JOIN years b ON a.s = b.s AND a.table_id = b.table_id AND a.year = b.year + 1 GROUP BY ALL)
+SELECT nullif(s, '?') AS state_code, CAST(year AS INT) AS year, cities, change,
+       CASE WHEN year = min(year) OVER (PARTITION BY s) THEN 100
+            WHEN count(*) OVER w = count(change) OVER w + 1 THEN 100 * product(change) OVER w END AS price_index
+FROM changes WINDOW w AS (PARTITION BY s ORDER BY year)"""
+
+CITY_DASHBOARD = f"""
+WITH t AS (SELECT DISTINCT * FROM ({MONTHLY_REFRESH}) WHERE {_MONTHLY_ALL_RES} AND period_begin IS NOT NULL),
+latest AS (SELECT * FROM t QUALIFY last_updated = max(last_updated) OVER (PARTITION BY table_id, period_begin)),
+months AS (SELECT table_id, period_begin, min(city) AS city, min(state_code) AS state_code, avg(median_sale_price) AS median_sale_price,
+                  avg(homes_sold) AS homes_sold, avg(inventory) AS inventory, avg(months_of_supply) AS months_of_supply,
+                  avg(median_dom) AS median_dom FROM latest GROUP BY ALL)
+SELECT a.*, b.median_sale_price AS price_year_ago
+FROM months a LEFT JOIN months b ON a.table_id = b.table_id AND a.period_begin = b.period_begin + INTERVAL 1 YEAR
+QUALIFY a.period_begin = max(a.period_begin) OVER (PARTITION BY a.table_id)"""
+
+
+def _full_feed_value(name: str, kind: str) -> str:
+    text = f"nullif({name}, '')"
+    if kind == "double":
+        return f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast({text} AS DOUBLE) END"
+    return {"int": _int_text, "date": _lenient_date, "timestamp_ntz": _ts_text}.get(kind, str)(text)
+
+
+LOAD_FULL_FEED = "SELECT " + ", ".join(
+    f"{_full_feed_value(f.name, f.dataType.simpleString())} AS {f.name}" for f in TYPED_FEED_SCHEMA.fields
+) + " FROM market_feed"
+
+VALIDATE_NAMED_FILE = f"""
+SELECT * FROM ({VALIDATE_STAGE}) WHERE path = (
+  SELECT path FROM staged_files
+  WHERE path LIKE '%.parquet' AND len(list_filter(file_schema, lambda x: lower(x.name) = 'period_begin' AND x.type = 'timestamp')) > 0
+  ORDER BY modified_at DESC, path DESC LIMIT 1)"""
+
+LOAD_WHOLE_SNAPSHOTS = f"""
+WITH {_stage_sql(False)}
+SELECT regexp_replace(path, '/[^/]*$', '') AS snapshot, count(*) AS files,
+       coalesce(list(path ORDER BY path) FILTER (WHERE errors > 0), []) AS failing_files,
+       CASE WHEN max(errors) > 0 THEN 0 ELSE sum(rows_staged) END AS rows_loaded
+FROM status WHERE selected GROUP BY 1"""
+
+RECOVER_SKIPPED_FILES = f"""
+WITH {_stage_sql(False)}
+SELECT {_ALL} FROM conformed WHERE file_id IN (
+  SELECT s.file_id FROM status s JOIN staged_files f USING (file_id)
+  WHERE selected AND errors > 0 AND len(list_distinct(list_transform(f.file_schema, lambda x: lower(x.name)))) = len(f.file_schema))"""

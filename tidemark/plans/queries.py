@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tidemark import tables
 from tidemark.operators import clean, load, markets, models, profile, quality, summaries
 from tidemark.plans import refresh, transform
-from tidemark.schemas import FEED_COLUMNS, PERIOD_COLUMNS, TABLE_COLUMNS
+from tidemark.schemas import FEED_COLUMNS, PERIOD_COLUMNS, TABLE_COLUMNS, TYPED_FEED_SCHEMA
 from tidemark.session import new_run_dir, read_table, unique_name
 from tidemark.sources.files import land_raw
 from tidemark.sources.stage import list_stage as _list_stage
+from tidemark.sources.stage import missed_notifications as _missed_notifications
 from tidemark.sources.stage import scan_stage as _scan_stage
 from tidemark.sources.stage import stage_from_tables
 
@@ -341,6 +342,37 @@ def upsert_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published version of each market observation, and until when it was current."""
+    return quality.version_history(_stats(spark, tables_dir))
+
+
+def state_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly price index per state over the same cities."""
+    return markets.state_price_index(_stats(spark, tables_dir))
+
+
+def city_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the raw feed to the dashboard's city table: cleaned, converted, summarised and written; its rows."""
+    run = new_run_dir(spark, "dashboard")
+    table = _new_table(spark, "market_stats_dashboard")
+    result = refresh.monthly_refresh(spark, _feed(spark, tables_dir), run, table)
+    log.warning("%(rows_dropped)d feed rows dropped, %(rows_rejected)d rejected", result.counts)
+    cities = markets.city_dashboard(spark.table(table))
+    dashboard = tables.recreate_table(spark, unique_name("city_dashboard"), f"{run}/dashboard", cities.schema)
+    tables.replace_contents(spark, dashboard, cities, f"{run}/dashboard")
+    return spark.table(dashboard)
+
+
+def load_full_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All feed columns and rows in a typed table of their own."""
+    root = new_run_dir(spark, "typed-feed")
+    table = tables.recreate_table(spark, unique_name("market_feed_typed"), root, TYPED_FEED_SCHEMA)
+    failed = transform.load_typed_feed(spark, _feed(spark, tables_dir), table, root)
+    log.warning("cells that did not convert: %s", {c: n for c, n in failed.items() if n})
+    return spark.table(table)
+
+
 def city_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per city: latest name, state and metro code, first and last period, rows."""
     return quality.city_directory(_stats(spark, tables_dir))
@@ -443,3 +475,33 @@ def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_staged_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged Parquet files that repeat an earlier file's records under a new name."""
     return load.duplicate_staged_files(stage_from_tables(spark, tables_dir))
+
+
+def missed_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged Parquet files on which the listing and the notifications disagree."""
+    return _missed_notifications(read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "file_events"))
+
+
+def validate_named_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run of the newest Parquet file whose periods are timestamps: every error that keeps it out of the table."""
+    stage = stage_from_tables(spark, tables_dir)
+    timestamps = F.exists("file_schema", lambda f: (F.lower(f["name"]) == "period_begin") & (f["type"] == "timestamp"))
+    newest = stage.files.filter(F.col("path").endswith(".parquet") & timestamps).orderBy(F.desc("modified_at"), F.desc("path")).first()
+    if newest is None:
+        return load.validate_stage(spark, stage.restrict(stage.files.limit(0)), new_run_dir(spark, "validate")).limit(0)
+    return load.validate_file(spark, stage, newest["path"], new_run_dir(spark, "validate"))
+
+
+def load_whole_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a load that takes each staged snapshot completely or not at all did with every snapshot."""
+    table = _new_table(spark, "market_stats_snapshots")
+    return load.load_whole_snapshots(spark, stage_from_tables(spark, tables_dir), table, new_run_dir(spark, "load"))
+
+
+def recover_skipped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of readable files that a by-name load skips, with unconvertible cells as nulls."""
+    table = _new_table(spark, "market_stats_recovered")
+    stage = stage_from_tables(spark, tables_dir)
+    files = load.recover_skipped_files(spark, stage, load.repairing_expressions(), table, new_run_dir(spark, "recover"))
+    log.warning("%d skipped files still can't load", files.filter("NOT recovered").count())
+    return spark.table(table)

@@ -11,9 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidemark import tables
+from tidemark.functions import sqltext as S
 from tidemark.operators import clean, profile
-from tidemark.schemas import TABLE_COLUMNS
+from tidemark.schemas import TABLE_COLUMNS, TYPED_FEED_SCHEMA
 from tidemark.sources.feed import read_feed_tsv
 from tidemark.sources.files import write_parquet
 
@@ -93,3 +96,26 @@ def clean_with_quarantine(spark: SparkSession, feed: DataFrame, cleaned_dir: str
     kept_n, quarantined_n = int(kept_obs.get["rows"]), int(quarantined_obs.get["rows"])
     log.info("kept %d rows, quarantined %d", kept_n, quarantined_n)
     return QuarantineResult(spark.read.parquet(cleaned_dir), spark.read.parquet(quarantine_dir), kept_n, quarantined_n)
+
+
+# Decimal digits with an optional sign, point and exponent.
+NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def load_typed_feed(spark: SparkSession, feed: DataFrame, table: str, root: str, schema: T.StructType = TYPED_FEED_SCHEMA) -> dict[str, int]:
+    """Replace ``table`` with every row of a text feed, each column in its type of ``schema``.
+
+    Missing cells and texts that do not convert are null. Returns for each column how many texts did not convert.
+    """
+    values, failed = [], []
+    for field in schema.fields:
+        text = f"nullif({S.quote(field.name)}, '')"
+        value = S.from_text(text, field.dataType)
+        if isinstance(field.dataType, T.DoubleType):
+            value = f"CASE WHEN {text} RLIKE {S.literal(NUMBER_TEXT_PATTERN)} THEN try_cast({text} AS DOUBLE) END"
+        values.append(f"{value} AS {S.quote(field.name)}")
+        failed.append(f"{text} IS NOT NULL AND ({value}) IS NULL AS `_failed_{field.name}`")
+    observation = Observation("typed feed")
+    typed = feed.selectExpr(*values, *failed).observe(observation, *(F.count_if(f"_failed_{c}").alias(c) for c in schema.names))
+    tables.replace_contents(spark, table, typed, root)
+    return observation.get

@@ -81,3 +81,13 @@ MARKET_KEY: list[str] = [
 SERIES_KEY: list[str] = MARKET_KEY[:-1]
 
 RAW_FEED_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_FEED_COLUMNS])
+
+_FEED_TEXTS = ["region", "parent_metro_region", *(f.name for f in TABLE_SCHEMA.fields if isinstance(f.dataType, T.StringType))]
+
+
+def _feed_type(name: str) -> T.DataType:
+    return T.StringType() if name in _FEED_TEXTS else TABLE_SCHEMA[name].dataType if name in TABLE_COLUMNS else T.DoubleType()
+
+
+# All feed columns with types: like the table's where it has them, other measures as double.
+TYPED_FEED_SCHEMA = T.StructType([T.StructField(c, _feed_type(c), True) for c in RAW_FEED_COLUMNS])

@@ -177,3 +177,27 @@ def stage_from_listing(spark: SparkSession, listing: DataFrame, pattern: str = P
 def stage_from_directory(spark: SparkSession, prefix: str, pattern: str = PARQUET_PATTERN) -> Stage:
     """A stage read from a folder of objects (any Hadoop-compatible URI)."""
     return stage_from_listing(spark, directory_listing(spark, prefix), pattern)
+
+
+def missed_notifications(files: DataFrame, events: DataFrame, pattern: str = PARQUET_PATTERN) -> DataFrame:
+    """Objects on which the listing and the notifications disagree: ``path, problem, last_event_time``.
+
+    ``missed``: listed, but never announced; ``removed``: listed, though its last event is a removal;
+    ``unlisted``: exists by its events, but is not listed. Repeated and late notifications change nothing.
+    """
+    created = F.max(F.when(F.col("event_name").startswith("ObjectCreated"), F.col("event_time")))
+    removed = F.max(F.when(F.col("event_name").startswith("ObjectRemoved"), F.col("event_time")))
+    heard = events.withColumnRenamed("object_key", "path").filter(is_selected(pattern)).groupBy("path").agg(
+        created.alias("created"), removed.alias("removed")
+    )
+    listed = files.filter(is_selected(pattern)).select("path", F.lit(True).alias("listed"))
+    exists = F.col("created").isNotNull() & (F.col("removed").isNull() | (F.col("removed") < F.col("created")))
+    problem = (
+        F.when(F.col("listed") & F.col("created").isNull(), "missed")
+        .when(F.col("listed") & ~exists, "removed")
+        .when(F.col("listed").isNull() & exists, "unlisted")
+    )
+    compared = listed.join(heard, "path", "full").select(
+        "path", problem.alias("problem"), F.greatest("created", "removed").alias("last_event_time")
+    )
+    return compared.filter(F.col("problem").isNotNull())

@@ -71,7 +71,7 @@ def replace_contents(spark: SparkSession, name: str, df: DataFrame, root: str) -
     The table changes only after the write has committed. Returns the new version's folder.
     """
     version = _new_version(root)
-    df.select(*TABLE_COLUMNS).write.mode("errorifexists").parquet(version)
+    df.select(*spark.table(name).columns).write.mode("errorifexists").parquet(version)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
     spark.sql(f"REFRESH TABLE {name}")
     return version
