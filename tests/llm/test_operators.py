@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -204,3 +206,36 @@ def test_empty_tables(docs, spark):
         quality.judge_quality(none, labels), resampling.resample(none, labels),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_fingerprints_follow_their_definition():
+    from xxhash import xxh64_intdigest
+
+    for text in [r[1] or "" for r in rows()] + ["One TWO three\tFour é É five", "a b c", "a b c d"]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text.encode()) == want
+
+
+def test_text_statistics_follow_their_definition():
+    rng = random.Random(4)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "b", "Ab", "é", "#", "|", "!", " ", " ", " ", "\n", "\n", "\t", "\xa0"]) for _ in range(rng.randint(0, 60)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + n for i, w in enumerate(windows) if windows.count(w) > 1 for n in range(3)}
+        want = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated))
+        assert quality.statistics(text)[:5] == want
+
+
+def test_edited_texts_take_their_end_from_the_next_document(docs):
+    named = sorted((r[0], r[1] or "") for r in rows() if r[0] not in (None, 3))
+    found = {r["doc_id"]: r for r in sketches.edited_likeness(docs.filter("doc_id <> 3")).collect()}
+    assert len(found) == len(named)
+    for (i, text), (_, following) in zip(named, named[1:] + named[:1], strict=True):
+        quarter = len(text) // 4
+        edited = text[: len(text) - quarter] + following[:quarter]
+        assert (found[i]["n_chars"], found[i]["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
