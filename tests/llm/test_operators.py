@@ -12,6 +12,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import anchors, licenses, mixing, packing, quality, repeats, resampling, simhash, sketches, suffixes, tokens, trees, urls
 from tidemark.llm.components import connected_components
 from tidemark.llm.encoding import Encoder, default_tokenizer
@@ -71,6 +72,37 @@ def test_repeats_are_cut_as_by_brute_force(docs, most):
     )
 
 
+@pytest.mark.parametrize("most", [repeats.MAX_RUNS_PER_ANCHOR, 1])
+def test_repeated_words_are_cut_as_by_brute_force(docs, most):
+    def split(text):
+        return [m.span() for m in re.finditer(r"[\u3000-\u9fff]|[^\s\u3000-\u9fff]+", text, re.ASCII)]
+
+    given = [(r[0], r[1] or "") for r in rows()]
+    strings = lambda t: [tuple(t[a:b] for a, b in split(t)[i : i + 12]) for i in range(len(split(t)) - 11)]
+    times = collections.Counter(s for _, t in given for s in strings(t))
+    want = []
+    for i, text in given:
+        places, gone = split(text), set()
+        for at, string in enumerate(strings(text)):
+            if times[string] > 1:
+                gone |= set(range(places[at][0], places[at + 11][1]))
+        want.append((i, "".join(c for at, c in enumerate(text) if at not in gone)))
+    found = repeats.remove_repeats(docs, length=12, gram=4, max_runs_per_anchor=most, as_text=True, in_words=True).collect()
+    assert sorted(((r["doc"]["doc_id"], r["kept"]) for r in found), key=str) == sorted(want, key=str)
+
+
+def test_the_corpus_loses_repeated_passages_of_over_50_words(spark):
+    passages = {n: prose(n, n) for n in (50, 51)}
+    texts = [f"{prose(200 + 2 * n + i, 40)} start{i} {passages[n]} end{i}" for n in passages for i in range(2)]
+    short = " ".join("abcdefghij"[i * 7 % 10] + "klmnopqrst"[i // 10] for i in range(51))
+    texts += [f"one {short} two", f"three {short} four"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r["doc_id"]: r for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()}
+    want = [*texts[:2], *(t.replace(passages[51], "") for t in texts[2:4]), "one  two", "three  four"]
+    assert [found[i]["text"] for i in range(6)] == want
+    assert [found[i]["n_chars"] for i in range(6)] == [len(t) for t in want]
+
+
 def test_long_texts_are_described_in_blocks(spark, monkeypatch):
     text = prose(7, 300)
     whole = repeats.remove_repeats(spark.createDataFrame([(1, text + " - " + text)], "doc_id long, text string"), 60, 20).first()

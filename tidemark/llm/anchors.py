@@ -4,6 +4,8 @@ Every string of ``length`` bytes contains ``length - gram + 1`` shorter grams an
 the smallest hash as its anchor. Equal strings take equal anchors at equal places within them, so
 comparing strings that share an anchor finds all repeats. Neighbouring strings mostly share their
 anchor too and are described together, as one run.
+
+Strings can also be strings of words: each word's hash then stands where a byte would.
 """
 
 from __future__ import annotations
@@ -32,9 +34,52 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 texts start and stop; the texts lie end to end between ``offsets``.
+
+    White space parts words. Chinese and Japanese characters are a word each, as nothing parts them.
+    """
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    alone = (data >= 0xE3) & (data <= 0xE9)
+    begin = alone.copy()
+    begin[1:] |= space[:-1]
+    begin[3:] |= alone[:-3]
+    begin[offsets[:-1][offsets[:-1] < len(data)]] = True
+    begin &= ~space
+    edges = np.append(np.flatnonzero(begin | space), len(data))
+    first = np.flatnonzero(begin[edges[:-1]])
+    return edges[first], edges[first + 1]
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each word's bytes."""
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        lo = starts[first]
+        last = max(first + 1, int(np.searchsorted(stops, lo + BLOCK, "right")))
+        hi = stops[last - 1]
+        up, down = _powers(max(BLOCK, int(hi - lo)))
+        total = np.zeros(hi - lo + 1, np.uint64)
+        np.cumsum(_BYTES[data[lo:hi]] * up[: hi - lo], out=total[1:])
+        start = starts[first:last] - lo
+        hashes[first:last] = _mixed((total[stops[first:last] - lo] - total[start]) * down[start])
+        first = last
+    return hashes
+
+
+def string_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each string of ``length`` words."""
+    up, down = _powers(BLOCK)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[: len(words)], out=total[1:])
+    return _mixed((total[length:] - total[:-length]) * down[: len(words) - length + 1])
+
+
 def runs(data: np.ndarray, ends: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Runs of strings with one anchor, for texts that lie end to end in ``data`` (each ends at one of ``ends``).
 
+    ``data`` holds bytes or the hashes of words.
+
     Returns four arrays: where the run's first string starts, the number of strings, the anchor's
     hash and a hash of all bytes from the first string's start to the last one's end.
     No string crosses the end of a text.
@@ -45,7 +90,7 @@ def runs(data: np.ndarray, ends: np.ndarray, length: int, gram: int) -> tuple[np
         return empty, empty, empty, empty
     up, down = _powers(BLOCK + 4 * length) if n <= BLOCK + 4 * length else _powers(n)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTES[data] * up[:n], out=total[1:])
+    np.cumsum((_BYTES[data] if data.dtype == np.uint8 else data) * up[:n], out=total[1:])
     grams = _mixed((total[gram:] - total[:-gram]) * down[: n - gram + 1])
 
     # Smallest gram of each window, the leftmost of equals: the lowest bits hold the place.

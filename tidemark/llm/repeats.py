@@ -8,6 +8,9 @@
    shard a suffix array puts equal strings next to each other, and the common prefixes of
    neighbours tell which strings stand there twice.
 4. The repeats go back to every document that holds their run, and the bytes they cover are cut out.
+
+Strings of words are found the same way, with a hash in place of each word. A shard then compares the
+hashes of whole strings.
 """
 
 from __future__ import annotations
@@ -36,10 +39,17 @@ def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _find_runs(length: int, gram: int):
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a binary or string column and the places where its values end."""
+    data, offsets = _binary(column)
+    starts, stops = anchors.word_places(data, offsets)
+    return anchors.word_hashes(data, starts, stops), np.searchsorted(starts, offsets)
+
+
+def _find_runs(length: int, gram: int, in_words: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = _binary(batch.column("text"))
+            data, offsets = (_words if in_words else _binary)(batch.column("text"))
             first = 0
             while first < batch.num_rows:
                 # Texts up to one block together, or one longer text in overlapping blocks.
@@ -65,8 +75,8 @@ def _find_runs(length: int, gram: int):
     return find
 
 
-def _cut_runs(length: int):
-    """The bytes of the runs that are listed beside each text, each run once."""
+def _cut_runs(length: int, in_words: bool):
+    """The bytes of the runs that are listed beside each text, each run once; for words, the hashes of the run's strings."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -75,9 +85,10 @@ def _cut_runs(length: int):
             for text, row, runs in zip(batch.column("text"), batch.column("row"), batch.column("runs"), strict=True):
                 if row == last:  # a repeated row
                     continue
-                last, data = row, text.as_buffer()
+                last, data = row, _words(pa.array([text.as_py()]))[0] if in_words else text.as_buffer()
                 for run in runs.as_py():
-                    rows.append(run | {"bytes": data[run["start"] : run["start"] + run["n"] + length - 1].to_pybytes()})
+                    part = data[run["start"] : run["start"] + run["n"] + length - 1]
+                    rows.append(run | {"bytes": anchors.string_hashes(part, length).tobytes() if in_words else part.to_pybytes()})
             names = ["anchor", "whole", "copies", "crowded", "n", "bytes"]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in zip(names, types, strict=True)], names)
@@ -109,30 +120,52 @@ def _compare(length: int):
             twice[first + strings : end] = False
             if copied:
                 twice[first : first + strings] = True
-        edges = np.flatnonzero(np.diff(twice.astype(np.int8), prepend=0))
-        start, stop = edges[::2], edges[1::2]
-        run = np.searchsorted(begin, start, "right") - 1
-        return pa.table(
-            {
-                "anchor": shard.column("anchor").take(pa.array(run)),
-                "whole": shard.column("whole").take(pa.array(run)),
-                "first": pa.array(start - begin[run], pa.int64()),
-                "strings": pa.array(stop - start, pa.int64()),
-            }
-        )
+        return _ranges(shard, begin, twice)
 
     return compare
 
 
-def _crowded_repeats(runs: DataFrame, length: int) -> DataFrame:
+def _ranges(shard: pa.Table, begin: np.ndarray, twice: np.ndarray) -> pa.Table:
+    """The marked string starts as ranges, relative to the run; runs start at ``begin`` and end in an unmarked place."""
+    edges = np.flatnonzero(np.diff(twice.astype(np.int8), prepend=0))
+    start, stop = edges[::2], edges[1::2]
+    run = np.searchsorted(begin, start, "right") - 1
+    return pa.table(
+        {
+            "anchor": shard.column("anchor").take(pa.array(run)),
+            "whole": shard.column("whole").take(pa.array(run)),
+            "first": pa.array(start - begin[run], pa.int64()),
+            "strings": pa.array(stop - start, pa.int64()),
+        }
+    )
+
+
+def _compare_hashes(shard: pa.Table) -> pa.Table:
+    """Like ``_compare``, for runs that are given by their strings' hashes."""
+    shard = shard.combine_chunks()
+    data, offsets = _binary(shard.column("bytes").chunk(0))
+    size = np.diff(offsets) // 8
+    run = np.repeat(np.arange(len(size)), size)
+    _, string = np.unique(np.frombuffer(data.tobytes(), np.uint64), return_inverse=True)
+    times = np.bincount(string, shard.column("copies").to_numpy()[run])
+    twice = np.zeros(len(string) + len(size) + 1, bool)
+    twice[np.arange(len(string)) + run] = times[string] > 1
+    return _ranges(shard, offsets[:-1] // 8 + np.arange(len(size)), twice)
+
+
+def _crowded_repeats(runs: DataFrame, length: int, in_words: bool) -> DataFrame:
     """Repeats in runs whose anchor is too common for one shard, found by counting the strings themselves."""
     strings = runs.select("anchor", "whole", "copies", F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1)).alias("first"), "bytes")
-    strings = strings.select("anchor", "whole", "copies", "first", F.unhex(F.md5(F.substring("bytes", F.col("first") + 1, F.lit(length)))).alias("string"))
+    if in_words:  # equal strings share their anchor, which makes their hashes longer
+        string = F.struct("anchor", F.substring("bytes", F.col("first") * 8 + 1, F.lit(8)))
+    else:
+        string = F.unhex(F.md5(F.substring("bytes", F.col("first") + 1, F.lit(length))))
+    strings = strings.select("anchor", "whole", "copies", "first", string.alias("string"))
     repeated = strings.groupBy("string").agg(F.sum("copies").alias("times")).filter("times > 1").select("string")
     return strings.join(repeated, "string", "left_semi").select("anchor", "whole", F.col("first").cast("long"), F.lit(1).cast("long").alias("strings"))
 
 
-def _cut_out(length: int, as_text: bool):
+def _cut_out(length: int, as_text: bool, in_words: bool):
     """Each text without the bytes its repeats cover, and the maximal spans taken out."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +173,11 @@ def _cut_out(length: int, as_text: bool):
             kept, spans = [], []
             for text, marks in zip(batch.column("text"), batch.column("repeats"), strict=True):
                 data, at, parts, removed = text.as_buffer(), 0, [], []
-                for start, stop in sorted((m["start"], m["start"] + m["strings"] + length - 1) for m in marks.as_py() or []):
+                found = sorted((m["start"], m["start"] + m["strings"] + length - 1) for m in marks.as_py() or [])
+                if found and in_words:
+                    starts, stops = anchors.word_places(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+                    found = [(int(starts[first]), int(stops[last - 1])) for first, last in found]
+                for start, stop in found:
                     if removed and start <= removed[-1][1]:
                         removed[-1][1] = max(removed[-1][1], stop)
                     else:
@@ -161,7 +198,8 @@ def _cut_out(length: int, as_text: bool):
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, gram: int = 128, max_runs_per_anchor: int = MAX_RUNS_PER_ANCHOR, as_text: bool = False
+    docs: DataFrame, length: int = 400, gram: int = 128, max_runs_per_anchor: int = MAX_RUNS_PER_ANCHOR, as_text: bool = False,
+    in_words: bool = False,
 ) -> DataFrame:
     """Cuts every byte out of ``text`` that a string of ``length`` bytes covers which also starts elsewhere.
 
@@ -169,6 +207,9 @@ def remove_repeats(
     occurrences count, the same document counts, and all strings are judged on the input. Every
     occurrence goes, the first one too; so do all copies of a repeated row of enough length.
 
+    ``in_words`` counts ``length`` and ``gram`` in words (see ``anchors.word_places``) instead of bytes. White space between
+    words then doesn't matter.
+
     Returns one row per input row: ``doc`` (a struct of the input's other columns), ``n_bytes``,
     ``kept`` (the remaining bytes; ``as_text`` gives a string instead, without characters that a cut has split) and ``removed`` (the maximal
     spans taken out: ``start``, ``length``). An empty table gives no rows.
@@ -181,7 +222,7 @@ def remove_repeats(
         F.xxhash64("text", "doc_id").alias("row_b"),
     )
     found = rows.select("row_a", "row_b", "text").mapInArrow(
-        _find_runs(length, gram), "row_a long, row_b long, start long, n long, anchor long, whole long"
+        _find_runs(length, gram, in_words), "row_a long, row_b long, start long, n long, anchor long, whole long"
     )
     runs = saved(found, "runs")
     # Written first, so that the join can split the runs of a very common anchor among tasks.
@@ -203,11 +244,11 @@ def remove_repeats(
         .agg(F.collect_list(F.struct("anchor", "whole", "copies", "crowded", "start", "n")).alias("runs"))
     )
     texts = rows.select("row_a", "row_b", "text").join(listed, ["row_a", "row_b"]).select("text", F.struct("row_a", "row_b").alias("row"), "runs")
-    cut = saved(texts.mapInArrow(_cut_runs(length), "anchor long, whole long, copies long, crowded boolean, n long, bytes binary"), "run-texts")
+    cut = saved(texts.mapInArrow(_cut_runs(length, in_words), "anchor long, whole long, copies long, crowded boolean, n long, bytes binary"), "run-texts")
     size = cut.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shared = cut.filter("not crowded").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)))
-    compared = shared.groupBy("shard").applyInArrow(_compare(length), "anchor long, whole long, first long, strings long")
-    crowded = _crowded_repeats(cut.filter("crowded"), length)
+    compared = shared.groupBy("shard").applyInArrow(_compare_hashes if in_words else _compare(length), "anchor long, whole long, first long, strings long")
+    crowded = _crowded_repeats(cut.filter("crowded"), length, in_words)
 
     repeats = alone.unionByName(compared).unionByName(crowded)
     marks = (
@@ -219,4 +260,4 @@ def remove_repeats(
     marked = rows.join(marks, ["row_a", "row_b"], "left").select("doc", "text", "repeats")
     doc_type = rows.schema["doc"].dataType.simpleString()
     kept_type = "string" if as_text else "binary"
-    return marked.mapInArrow(_cut_out(length, as_text), f"doc {doc_type}, n_bytes long, kept {kept_type}, removed array<struct<start: long, length: long>>")
+    return marked.mapInArrow(_cut_out(length, as_text, in_words), f"doc {doc_type}, n_bytes long, kept {kept_type}, removed array<struct<start: long, length: long>>")
