@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tidemark.llm import anchors, licenses, mixing, packing, quality, repeats, resampling, simhash, sketches, suffixes, tokens, trees, urls
+from tidemark.llm import anchors, licenses, mixing, packing, quality, repeats, resampling, simhash, sketches, suffixes, tokens, toxicity, trees, urls
 from tidemark.llm.components import connected_components
 from tidemark.llm.encoding import Encoder, default_tokenizer
 
@@ -219,6 +219,20 @@ def test_quality_is_learnt_from_labels(spark):
         assert sum(found[i] for i in range(1, 300, 2)) >= 148 and not any(found[i] for i in range(301, 400, 2))
 
 
+def test_toxic_documents_leave_the_corpus(spark, monkeypatch):
+    texts = [prose(i, 60 + i % 50) for i in range(400)]
+    texts = [t + " Nitwit, " + prose(i, 20) if i % 8 < 2 else t for i, t in enumerate(texts)]  # an insult in every fourth, made up
+    bad = [" ".join(w + "%%%" for w in prose(i, 60).split()) for i in range(400, 480)]
+    docs = spark.createDataFrame([*enumerate([*texts, *bad, None])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 400), int(i < 400 and i % 8 < 2)) for i in range(0, 480, 2)], "doc_id long, quality long, toxic long")
+    assert toxicity.toxic_words(docs, labels) == ["nitwit"]
+    assert toxicity.drop_toxic(docs, labels.drop("toxic")).count() == 481
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: labels)
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_good_text(spark, docs, "").collect()}
+    clean = {i for i in range(400) if i % 8 >= 2}
+    assert not kept & (set(range(400)) - clean) and len(kept & clean) >= 290
+
+
 def test_url_rules_and_words(spark):
     cases = [
         ("http://a.shop.org/x", "org/", "allow"), ("https://shop.org/bad/1?x", "shop.org/bad/", "block"), ("http://my-casino.net/", None, "block"),

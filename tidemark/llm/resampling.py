@@ -97,7 +97,7 @@ def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
 def resample(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, seed: int = 11, keep_text: bool = False) -> DataFrame:
     """Which documents a sample of good text takes.
 
-    ``labels`` (``doc_id``, ``quality`` 0 or 1) says which documents are good; at most ``max_labels`` of them,
+    ``labels`` (``doc_id``, ``quality`` 0 or 1, maybe ``toxic`` 0 or 1) says which documents are good, toxic ones never; at most ``max_labels`` of them,
     chosen by a hash of the id. Half of the good ones make the good model. The others, with the bad ones, set
     the sample's size: the number of documents with a log weight above the one that best parts them.
     All documents count for the corpus model and all are weighed.
@@ -106,6 +106,8 @@ def resample(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, seed:
     ``log_weight`` and ``kept``. A null text counts as empty and weighs 0. Rows with a null label are left
     out; without good and bad labels every document is kept. Repeated rows are kept or go together.
     """
+    if "toxic" in labels.columns:
+        labels = labels.withColumn("quality", F.when(F.col("toxic") > 0, 0).otherwise(F.col("quality")))
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     known = {r["doc_id"]: int(r["quality"]) for r in known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels).collect()}
     good = [i for i, quality in known.items() if quality]
