@@ -195,6 +195,17 @@ def test_license_notices_are_found_in_odd_places(spark):
     assert found == set(enumerate(licenses.NOTICES))
 
 
+def test_standard_license_headers_are_found_in_code_comments(spark):
+    gnu = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU %sGeneral Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    texts = [gnu % "", gnu % "Lesser ", gnu % "Affero ", "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0."]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in licenses.license_notices(docs).collect()}
+    assert found == set(enumerate(["GPL-text", "LGPL-text", "AGPL-text", "MPL-2.0"]))
+
+
 def test_trees_learn_and_keep_their_constraints():
     rng = np.random.default_rng(1)
     x = rng.random((4000, 3))

@@ -16,23 +16,42 @@ from pyspark.sql import functions as F
 from tidemark.llm.sketches import shingle_hashes
 from tidemark.llm.storage import saved
 
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = {"GPL": "", "LGPL": "Lesser ", "AGPL": "Affero "}
+# Each notice is the part that all common wordings share and that related licenses don't.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.",
     "MIT": "Released under the MIT License.",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+    "and redistribute it freely",
 }
+NOTICES |= {f"{k}-text": f"under the terms of the GNU {v}General Public License as published by the Free Software Foundation" for k, v in _GNU.items()}
+NOTICES |= {f"CC-{k}-4.0-short" if k == "BY" else f"CC-{k}-4.0": f"Licensed under CC {k} 4.0." for k in _CREATIVE_COMMONS}
+NOTICES |= {"CC-BY-4.0" if k == "BY" else f"CC-{k}-4.0-text": f"This work is licensed under a Creative Commons {v} 4.0 International License." for k, v in _CREATIVE_COMMONS.items()}
 BANDS = 8
 
 
 def _normal(text: Column) -> Column:
-    """Lower case, without punctuation that notices are set with in different ways."""
-    return F.translate(F.lower(text), ".,;:()\"'", "")
+    """Lower case, without punctuation that notices are set with in different ways, and without the marks of code comments."""
+    return F.translate(F.lower(text), ".,;:()\"'*#/", "")
 
 
 def _min_hash(hashes: Column, band: int) -> Column:
