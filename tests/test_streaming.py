@@ -156,6 +156,28 @@ def test_an_object_listed_after_its_notification_is_loaded_later(spark):
     assert sorted(map(tuple, spark.table(name).collect()), key=repr) == batch_rows(spark, Stage(notified, records))
 
 
+def test_files_listed_before_their_records_are_loaded_later(spark):
+    files, records = build_stage(spark)
+    run = new_run_dir(spark, "late-records-test")
+    there = [records.filter("file_id <> 1"), records]
+    listing = sorted(files.collect(), key=lambda r: r["modified_at"])
+    evs = events([(i, i, "ObjectCreated:Put", r["path"], 100, f"B{i}") for i, r in enumerate(listing)])
+    names = [ingest.create_ingest_table(spark, unique_name("late_test"), f"{run}/table-{k}") for k in range(2)]
+    n = 0
+    for part in (slice(0, 4), slice(4, None)):
+        land(spark, listing[part], files.schema, f"{run}/landing", n)
+        n = land(spark, evs[part], EVENT_SCHEMA, f"{run}/events", n)
+        ingest.auto_ingest(spark, ingest.listing_stream(spark, f"{run}/landing/arrival-*"), lambda: there[0], names[0],
+                           f"{run}/checkpoints", f"{run}/work-0").awaitTermination()
+        notifications.ingest_from_notifications(
+            spark, notifications.event_stream(spark, f"{run}/events/arrival-*"), lambda: files, lambda: there[0], names[1],
+            f"{run}/checkpoints", f"{run}/work-1").awaitTermination()
+        there = there[1:]
+    want = batch_rows(spark, Stage(files, records))
+    for name in names:
+        assert sorted(map(tuple, spark.table(name).collect()), key=repr) == want
+
+
 def test_streaming_clean_equals_batch_clean(spark):
     df = feed_rows(spark, {}, {"city": "A, B"}, {"city": None}, {"period_begin": "junk"}, {"inventory": ""}, {})
     run = new_run_dir(spark, "feed-stream-test")

@@ -15,6 +15,7 @@ import logging
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,6 +105,24 @@ def _batch_stage(files: DataFrame, records: DataFrame) -> Stage:
     return Stage(files, records.filter(F.col("file_id").isin(ids)))
 
 
+def split_waiting(files: DataFrame, records: DataFrame, path: str) -> tuple[Stage, DataFrame]:
+    """The stage of the files whose records are there, and the readable files that still wait for theirs (kept in ``path``)."""
+    stage = _batch_stage(files, records)
+    readable = files.filter(F.col("file_schema").isNotNull())
+    readable.join(stage.records.select("file_id"), "file_id", "left_anti").select(*LISTING_SCHEMA.names).write.mode("overwrite").parquet(path)
+    waiting = files.sparkSession.read.schema(LISTING_SCHEMA).parquet(path)
+    return Stage(files.join(waiting.select("file_id"), "file_id", "left_anti"), stage.records), waiting
+
+
+def _still_waiting(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(LISTING_SCHEMA).parquet(path)
+    except AnalysisException as missing:  # the batch before ran when no files were kept waiting yet
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LISTING_SCHEMA)
+
+
 def auto_ingest(spark: SparkSession, listing: DataFrame, records: Callable[[], DataFrame], name: str,
                 checkpoint_root: str, work_dir: str, mode: str = load.BY_NAME,
                 pattern: str = PARQUET_PATTERN, trigger: dict | None = None) -> StreamingQuery:
@@ -111,7 +130,8 @@ def auto_ingest(spark: SparkSession, listing: DataFrame, records: Callable[[], D
 
     ``listing`` is a streaming DataFrame of stage listing rows; ``records`` reads the
     staged records; every micro-batch calls it, since records arrive while the stream runs. Each micro-batch keeps its per-file verdicts under
-    ``work_dir/status`` so skipped files stay reported. ``trigger`` defaults to
+    ``work_dir/status`` so skipped files stay reported. A readable file without records stays pending
+    and is looked up again with the next batch. ``trigger`` defaults to
     ``availableNow`` (load what is there, then stop).
     """
     checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
@@ -119,9 +139,12 @@ def auto_ingest(spark: SparkSession, listing: DataFrame, records: Callable[[], D
     selected = listing.filter(F.col("path").rlike(pattern))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        pending = f"{work_dir}/pending/{epoch}"
+        if batch_id:
+            batch = batch.unionByName(_still_waiting(spark, f"{pending}-{batch_id - 1}"))
+        stage, _ = split_waiting(batch, records(), f"{pending}-{batch_id}")
+        if stage.files.isEmpty():
             return
-        stage = _batch_stage(batch, records())
         attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
         result = load.prepare_load(spark, stage, attempt, mode, pattern)
         write_batch(result.loaded, name, f"{epoch}-{batch_id}")

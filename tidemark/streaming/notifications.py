@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import load
 from tidemark.sources.stage import PARQUET_PATTERN
-from tidemark.streaming.ingest import _batch_stage, ingest_checkpoint, write_batch
+from tidemark.streaming.ingest import ingest_checkpoint, split_waiting, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +148,7 @@ def ingest_from_notifications(spark: SparkSession, events: DataFrame, files: Cal
     handled, loads nothing, also after a restart. Removals unload nothing. The state
     holds one entry per distinct object. ``files`` reads the stage listing,
     where a notified object's schema stands, and ``records`` the staged records; every micro-batch
-    reads both anew. An object that isn't listed yet stays pending and is looked up again with the next batch.
+    reads both anew. An object that isn't listed yet, or has no records yet, stays pending and is looked up again with the next batch.
     """
     checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
     epoch = checkpoint.rstrip("/").rsplit("/", 1)[-1]
@@ -160,11 +160,12 @@ def ingest_from_notifications(spark: SparkSession, events: DataFrame, files: Cal
         if batch_id:
             keys = keys.unionByName(spark.read.schema("path string").parquet(f"{pending}-{batch_id - 1}"))
         keys, listed = keys.distinct(), files()
-        keys.join(listed, "path", "left_anti").write.mode("overwrite").parquet(f"{pending}-{batch_id}")
         notified = listed.join(keys, "path", "left_semi")
-        if notified.isEmpty():
+        stage, waiting = split_waiting(notified, records(), f"{work_dir}/waiting/{epoch}-{batch_id}")
+        unlisted = keys.join(listed, "path", "left_anti")
+        unlisted.unionByName(waiting.select("path")).write.mode("overwrite").parquet(f"{pending}-{batch_id}")
+        if stage.files.isEmpty():
             return
-        stage = _batch_stage(notified, records())
         attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
         result = load.prepare_load(spark, stage, attempt, mode, pattern)
         write_batch(result.loaded, name, f"{epoch}-{batch_id}")
