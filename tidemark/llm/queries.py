@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import licenses, mixing, packing, quality, repeats, resampling, simhash, sketches, tokens, urls
+from tidemark.llm import licenses, minhash, mixing, negatives, packing, quality, ranking, repeats, resampling, simhash, sketches, tokens, urls
 from tidemark.llm.encoding import default_tokenizer
 from tidemark.session import read_table
 
@@ -75,3 +75,23 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log weight as good text against the corpus at large, and whether the sample takes it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return resampling.resample(docs, read_table(spark, tables_dir, "labels")).select("doc.doc_id", "log_weight", "kept")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its five nearest of the same label.
+
+    Every seventh row counts under the next label, which puts close neighbours of other labels among the rows.
+    """
+    rows = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.select("vec_id", "embedding", label.alias("label")), "vec_id % 100 = 0")
+
+
+def shared_shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of different four-word shingles and the group it links to by sharing 80 percent of them."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranking.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
