@@ -1,9 +1,9 @@
 """Ranked lexical search over all documents with a K2-treap of term impacts.
 
-A block of documents is a grid: a row for each term, a column for each document, and in the cells what
-the term adds to the document's score. A K2-treap is that grid's quadtree without its empty squares,
+A block of documents is a grid: a row for each term, a column for each document, and in the cells the
+term's impact on the document. A K2-treap is that grid's quadtree without its empty squares,
 each square holding its greatest impact. A search follows the rows of all its terms down the tree
-together: the sum of their squares' impacts bounds the score of a range of documents, and ranges are
+together: the weighted sum of their squares' impacts bounds the score of a range of documents, and ranges are
 opened in the order of that bound until no other range can reach the results.
 """
 
@@ -61,9 +61,9 @@ def _count_terms(slots: np.ndarray):
                 sizes.append(size)
                 if len(known) > 1_000_000:
                     known.clear()
-            held = pa.StructArray.from_arrays([pa.array(names, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())], ["term", "times"])
-            held = pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), held)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(totals, pa.int64()), held], ["doc_id", "n_terms", "held"])
+            edges = np.cumsum([0, *sizes], dtype=np.int32)
+            held = [pa.ListArray.from_arrays(edges, x) for x in (pa.array(names, pa.binary()).cast(pa.string()), pa.array(times, pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(totals, pa.int64()), *held], ["doc_id", "n_terms", "terms", "times"])
 
     return count
 
@@ -104,23 +104,23 @@ class K2Treap:
             places, values = above[starts], np.maximum.reduceat(values, starts)
             self.levels.append((np.append(values, 0), np.append(starts << 4 | filled, 0)))
 
-    def halves(self, level: int, rows: np.ndarray, ranges: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Opens ranges of columns: the halves that hold any of ``rows``, the sums of the rows' greatest values there, and the rows' squares."""
+    def halves(self, level: int, rows: np.ndarray, weights: np.ndarray, ranges: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Opens ranges of columns: the halves that hold any of ``rows``, the weighted sums of the rows' greatest values there, and the rows' squares."""
         squares, below = self.levels[level][1].take(paths), self.levels[level - 1][0]
         quarters, firsts = ((squares & 15) << 2) + 2 * (rows >> (level - 1) & 1), squares >> 4
         found = []
         for half in (0, 1):
             quarter = QUARTER.take(quarters + half)
             next_ = np.where(quarter < 0, len(below) - 1, firsts + quarter)
-            sums = below.take(next_).sum(axis=1)
+            sums = below.take(next_) @ weights
             some = np.flatnonzero(sums)
             found.append((np.full(len(some), level - 1), 2 * ranges[some] + half, sums[some], next_[some]))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
-    def top(self, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The columns with the ``count`` highest sums over ``rows`` above 0, equal sums by smaller column, and the sums."""
+    def top(self, rows: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The columns with the ``count`` highest weighted sums over ``rows`` above 0, equal sums by smaller column, and the sums."""
         columns, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        root = self.levels[-1][0][0] * len(rows)
+        root = self.levels[-1][0][0] * weights.sum()
         level, ranges, bounds, paths = np.array([len(self.levels) - 1]), np.array([0]), np.array([root]), np.zeros((1, len(rows)), np.int64)
         while len(bounds):
             later = np.zeros(len(bounds), bool)
@@ -134,7 +134,7 @@ class K2Treap:
             for one in np.unique(level[~later]):
                 if one:
                     own = ~later & (level == one)
-                    opened.append(self.halves(int(one), rows, ranges[own], paths[own]))
+                    opened.append(self.halves(int(one), rows, weights, ranges[own], paths[own]))
             level, ranges, bounds, paths = (np.concatenate(x) for x in zip(*opened, strict=True))
             if len(sums) == count:  # a range that can only equal the last result must hold smaller columns
                 useful = (bounds > sums[-1]) | ((bounds == sums[-1]) & (ranges << level < columns[-1]))
@@ -142,32 +142,29 @@ class K2Treap:
         return columns, sums
 
 
-def _build(cells: pa.StructArray) -> tuple[np.ndarray, np.ndarray, K2Treap]:
-    """Numbers a block's terms by their weight, so that neighbours have similar impacts, and its documents by id."""
-    weights, names, docs, rows, impacts = (cells.field(c).to_numpy() for c in ("weight", "term_id", "doc_id", "doc_row", "impact"))
-    order = np.lexsort((names, weights))
-    firsts = np.flatnonzero(np.diff(names[order], prepend=-1))
-    term_rows = np.empty(len(names), np.int64)
-    term_rows[order] = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(names))))
-    by_id = np.lexsort((rows, docs))
-    starts = np.flatnonzero(np.diff(rows[by_id], prepend=-1))
-    columns = np.empty(len(docs), np.int64)
-    columns[by_id] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(docs))))
-    return names[order][firsts], docs[by_id][starts], K2Treap(term_rows, columns, impacts)
+def _build(docs: pa.StructArray) -> tuple[dict[str, int], np.ndarray, K2Treap | None]:
+    """A block's grid: frequent terms first, so that neighbours have similar impacts, and documents by id."""
+    ids, norms, terms_, times = docs.field("doc_id").to_numpy(), docs.field("norm").to_numpy(), docs.field("terms"), docs.field("times")
+    place = np.empty(len(ids), np.int64)
+    place[np.argsort(ids, kind="stable")] = np.arange(len(ids))
+    sizes, found = np.diff(terms_.offsets.to_numpy()), terms_.flatten().dictionary_encode()
+    codes, n = found.indices.to_numpy(), times.flatten().to_numpy()
+    row = np.empty(len(found.dictionary), np.int64)
+    row[np.argsort(-np.bincount(codes, minlength=len(row)), kind="stable")] = np.arange(len(row))
+    impacts = 1_000_000_000 * n // (1000 * n + 8 * np.repeat(norms, sizes))
+    some = impacts > 0
+    treap = K2Treap(row[codes][some], np.repeat(place, sizes)[some], impacts[some]) if some.any() else None
+    return dict(zip(found.dictionary.to_pylist(), row.tolist(), strict=True)), np.sort(ids), treap
 
 
 def _answer(count: int):
-    def answer(index: tuple[np.ndarray, np.ndarray, K2Treap], items: pa.StructArray) -> pa.RecordBatch:
-        names, docs, treap = index
-        by_name = np.argsort(names)
+    def answer(index: tuple[dict[str, int], np.ndarray, K2Treap | None], items: pa.StructArray) -> pa.RecordBatch:
+        rows, docs, treap = index
         found: list[list] = [[], [], []]
-        asked = items.field("terms")
-        for i in range(len(items)):
-            own = asked[i].values.to_numpy()
-            at = np.minimum(np.searchsorted(names, own, sorter=by_name), len(names) - 1)
-            rows = by_name[at][names[by_name[at]] == own]
-            if len(rows):
-                columns, sums = treap.top(rows, count)
+        for i, asked in enumerate(items.field("terms").to_pylist()):
+            known = [(rows[t["term"]], t["weight"]) for t in asked if t["term"] in rows and t["weight"] > 0]
+            if treap and known:
+                columns, sums = treap.top(*np.array(known).T, count)
                 for column, values in zip(found, ([i] * len(columns), docs[columns], sums), strict=True):
                     column.extend(values)
         item_ids = items.field("item_id").take(pa.array(found[0], pa.int64()))
@@ -193,22 +190,18 @@ def rank_documents(docs: DataFrame, items: DataFrame, count: int = 10) -> DataFr
     slots = vocabulary.select(F.pmod(F.xxhash64("term"), F.lit(SLOTS)).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
 
     counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counted = counted.mapInArrow(_count_terms(slots), "doc_id long, n_terms long, held array<struct<term: string, times: long>>")
-    counted = saved(counted.withColumn("doc_row", F.monotonically_increasing_id()), "term-counts")
+    counted = counted.mapInArrow(_count_terms(slots), "doc_id long, n_terms long, terms array<string>, times array<long>")
+    counted = saved(counted, "term-counts")
     total, length = counted.filter("n_terms > 0").agg(F.count("*"), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
     blocks = -(-total // BLOCK_DOCUMENTS) or 1
 
-    held = counted.select("doc_id", "doc_row", "n_terms", F.explode("held").alias("of")).select("doc_id", "doc_row", "n_terms", "of.*")
-    frequency = held.groupBy("term").agg(F.count("*").alias("documents")).join(vocabulary, "term")
+    frequency = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     weight = F.floor(1000 * F.log(F.lit(2.0 * total + 2) / (2 * F.col("documents") + 1)))
-    known = saved(frequency.select("term", weight.alias("weight"), F.monotonically_increasing_id().alias("term_id")), "term-weights")
+    asking = wanted.join(frequency, "term").groupBy("item_id").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("terms"))
 
-    norm = F.expr(f"10 + (90 * n_terms * {total}L) div {max(length, 1)}L")
-    impact = F.expr("weight * ((1000000000L * times) div (1000 * times + 8 * norm))")
-    cells = held.filter("doc_id is not null").join(known, "term").withColumn("norm", norm)
-    cells = cells.select("term_id", "weight", "doc_id", "doc_row", impact.alias("impact"), F.pmod(F.xxhash64("doc_row"), F.lit(blocks)).cast("int").alias("block"))
-    asking = wanted.join(known, "term").groupBy("item_id").agg(F.sort_array(F.collect_list("term_id")).alias("terms"))
-
-    found = search_blocks(cells.filter("impact > 0"), to_all_blocks(asking, blocks), _build, _answer(count), f"item_id {items.schema['item_id'].dataType.simpleString()}, doc_id long, score long")
+    norm = F.expr(f"10 + (90 * n_terms * {total}L) div {max(length, 1)}L").alias("norm")
+    block = F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).cast("int").alias("block")
+    held = counted.filter("doc_id is not null and size(terms) > 0").select("doc_id", norm, "terms", "times", block)
+    found = search_blocks(held, to_all_blocks(asking, blocks), _build, _answer(count), f"item_id {items.schema['item_id'].dataType.simpleString()}, doc_id long, score long")
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= count).select("item_id", "rank", "doc_id", "score")
