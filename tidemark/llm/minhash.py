@@ -175,7 +175,7 @@ def _linked(percent: int):
 
 
 def _rest(members: DataFrame, nodes: DataFrame, docs: DataFrame, found: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between members of a list that ``found`` leaves in different groups."""
+    """Links between members of a list that ``found`` leaves in different groups; its head has met them all and isn't among them."""
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     counts = placed.groupBy("value", "component").agg(F.count("*").alias("size"))
     whole = counts.groupBy("value").agg(F.sum("size").alias("size"), F.max_by("component", F.struct("size", "component")).alias("largest"), F.max("size").alias("most"))
@@ -217,7 +217,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     members = saved(inverted_lists(nodes, percent), "inverted-lists")
     heads = members.groupBy("value").agg(F.max_by("node", F.struct("middle", "node")).alias("head"))
-    pairs = members.join(heads, "value").filter("head <> node").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
+    members = members.join(heads, "value").filter("head <> node")
+    pairs = members.select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
     sides = [nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"of_{side}")) for side in ("a", "b")]
     pairs = saved(pairs.join(sides[0], "a").join(sides[1], "b").filter(estimate(F.col("of_a"), F.col("of_b")) >= LEAST_SHARE).select("a", "b"), "candidates")
     links = confirmed(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs, words), percent)
