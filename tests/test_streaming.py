@@ -6,7 +6,9 @@ Listings, notifications and feed rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.stage_builder import build_stage
@@ -218,3 +220,37 @@ def test_directory_ingest_loads_new_parquet_objects_once(spark, sf001, tmp_path)
     assert got == sorted(list(map(tuple, rows.collect())) * 2, key=repr)
     statuses = sorted(r["status"] for r in ingest.ingest_status(spark, f"{run}/work").collect())
     assert statuses == ["loaded", "loaded", "skipped"]
+
+
+def ingest_late(spark, looks, notified: bool) -> list[int]:
+    """Rows in the table after each start of a stream that finds these records one after another; all files are listed from the first."""
+    files, _ = build_stage(spark)
+    run = new_run_dir(spark, "late-records-test")
+    name = ingest.create_ingest_table(spark, unique_name("late_test"), f"{run}/table")
+    listing = files.collect()
+    land(spark, listing, files.schema, f"{run}/landing", 0)
+    land(spark, events([(i, i, "ObjectCreated:Put", r["path"], 100, f"B{i}") for i, r in enumerate(listing)]), EVENT_SCHEMA, f"{run}/events", 0)
+    counts = []
+    for there in looks:
+        if notified:
+            query = notifications.ingest_from_notifications(
+                spark, notifications.event_stream(spark, f"{run}/events/arrival-*"), lambda: files, lambda there=there: there, name,
+                f"{run}/checkpoints", f"{run}/work")
+        else:
+            query = ingest.auto_ingest(
+                spark, ingest.listing_stream(spark, f"{run}/landing/arrival-*"), lambda there=there: there, name,
+                f"{run}/checkpoints", f"{run}/work")
+        query.awaitTermination()
+        counts.append(spark.table(name).count())
+        time.sleep(1)  # the clock ticks once a second
+    assert sorted(map(tuple, spark.table(name).collect()), key=repr) == batch_rows(spark, Stage(files, looks[-1]))
+    return counts
+
+
+@pytest.mark.parametrize("notified", [False, True])
+def test_late_records_are_loaded_without_a_later_file(spark, notified):
+    _, records = build_stage(spark)
+    complete = len(batch_rows(spark, Stage(*build_stage(spark))))
+    # First no records at all, then the first one of each file, then all, then nothing new.
+    counts = ingest_late(spark, [records.limit(0), records.filter("row_index = 0"), records, records], notified)
+    assert counts[0] == 0 < counts[1] and counts[2:] == [complete, complete]

@@ -7,10 +7,16 @@ of the table's store, so a batch replayed after a failure replaces its earlier
 attempt instead of adding to it. Which files were loaded lives in
 the stream checkpoint; the checkpoint is tied to the table's *epoch*, so recreating
 the table starts a new checkpoint.
+
+Records may come later than the listing that names their file, in one go or bit by bit. A *watch list* beside
+the checkpoint therefore remembers how many records each recent file had. Every batch compares it with the
+records there are now and loads what has changed again, in place. A clock stream makes a batch run
+on every start and, in a stream that keeps running, on every trigger, so this needs no new file.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable
@@ -27,6 +33,8 @@ from tidemark.schemas import TABLE_COLUMNS, TABLE_SCHEMA
 from tidemark.sources.stage import PARQUET_PATTERN, Stage
 
 log = logging.getLogger(__name__)
+# Skipped files named in the log of one load; the status folder has them all.
+REPORTED_FILES = 100
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -95,66 +103,102 @@ def listing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def _batch_stage(files: DataFrame, records: DataFrame) -> Stage:
-    """The stage limited to one micro-batch's files.
-
-    The batch's file ids (bounded by the files per trigger) become an IN filter that
-    reaches the records scan, so a batch reads only its own files' row groups.
-    """
-    ids = [r["file_id"] for r in files.select("file_id").distinct().collect()]
-    return Stage(files, records.filter(F.col("file_id").isin(ids)))
+# The watch list: a file, the load that holds its rows (null: none yet), its records at the last look, and when it was first seen.
+WATCH_SCHEMA = T.StructType([
+    *LISTING_SCHEMA.fields,
+    T.StructField("load_id", T.StringType()),
+    T.StructField("records", T.LongType()),
+    T.StructField("since", T.TimestampType()),
+])
+PATIENCE = dt.timedelta(days=7)
 
 
-def split_waiting(files: DataFrame, records: DataFrame, path: str) -> tuple[Stage, DataFrame]:
-    """The stage of the files whose records are there, and the readable files that still wait for theirs (kept in ``path``)."""
-    stage = _batch_stage(files, records)
-    readable = files.filter(F.col("file_schema").isNotNull())
-    readable.join(stage.records.select("file_id"), "file_id", "left_anti").select(*LISTING_SCHEMA.names).write.mode("overwrite").parquet(path)
-    waiting = files.sparkSession.read.schema(LISTING_SCHEMA).parquet(path)
-    return Stage(files.join(waiting.select("file_id"), "file_id", "left_anti"), stage.records), waiting
+def with_clock(stream: DataFrame) -> DataFrame:
+    """The stream, with a batch on every start and every trigger even when nothing arrived."""
+    ticks = stream.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load().filter(F.lit(False))
+    return stream.unionByName(ticks.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema)))
 
 
-def _still_waiting(spark: SparkSession, path: str) -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(LISTING_SCHEMA).parquet(path)
-    except AnalysisException as missing:  # the batch before ran when no files were kept waiting yet
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], LISTING_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def records_of(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of ``files``; the range of their ids reaches the scan, which skips all row groups outside it."""
+    low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return records.filter(F.col("file_id").between(low, high)).join(files.select("file_id").distinct(), "file_id", "left_semi")
+
+
+def load_arrivals(files: DataFrame, records: DataFrame, load_files: Callable[[Stage, str], None], work_dir: str,
+                  epoch: str, batch_id: int, patience: dt.timedelta = PATIENCE) -> None:
+    """Load new ``files`` that have records, and load again what got more records since it was loaded.
+
+    ``load_files`` puts a stage's rows in the place of those it loaded under the same load id before. A readable file without
+    records waits until it has some. Loaded files are watched for ``patience``. A replayed batch starts from the same
+    watch list and repeats the same loads.
+    """
+    spark = files.sparkSession
+    watch, now = f"{work_dir}/watch/{epoch}", F.current_timestamp()
+    new = files.select(*LISTING_SCHEMA.names, F.lit(None).cast("string").alias("load_id"), F.lit(0).cast("long").alias("records"), now.alias("since"))
+    watched = read_if_written(spark, f"{watch}-{batch_id - 1}", WATCH_SCHEMA).unionByName(new)
+    there = records_of(watched, records).groupBy("file_id").agg(F.count("*").alias("there"))
+    looked = watched.join(there, "file_id", "left").withColumn("there", F.coalesce("there", F.lit(0).cast("long")))
+    ready = F.col("load_id").isNull() & (F.col("file_schema").isNull() | (F.col("there") > 0))
+    looked = looked.withColumn("changed", ready | (F.col("load_id").isNotNull() & (F.col("there") > F.col("records"))))
+    looked = looked.withColumn("load_id", F.when(ready, f"{epoch}-{batch_id}").otherwise(F.col("load_id")))
+    path = f"{work_dir}/looked/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
+    looked.write.parquet(path)
+    looked = spark.read.schema(looked.schema).parquet(path)
+
+    # At most one load for each batch of the time that files are watched.
+    for row in looked.filter("changed").select("load_id").distinct().orderBy("load_id").collect():
+        own = looked.filter(F.col("load_id") == row["load_id"]).select(*LISTING_SCHEMA.names)
+        load_files(Stage(own, records_of(own, records)), row["load_id"])
+    open_ = F.col("load_id").isNull() | (F.col("since") > now - F.lit(patience))
+    left = looked.filter(open_).withColumn("records", F.col("there")).select(*WATCH_SCHEMA.names)
+    left.write.mode("overwrite").parquet(f"{watch}-{batch_id}")
+
+
+def stage_loader(spark: SparkSession, name: str, work_dir: str, mode: str, pattern: str,
+                 write: Callable[[DataFrame, str, str], None] = write_batch) -> Callable[[Stage, str], None]:
+    """Loads a stage into ``name`` under a load id, keeps its per-file verdicts, and reports skipped files."""
+
+    def load_files(stage: Stage, load_id: str) -> None:
+        result = load.prepare_load(spark, stage, f"{work_dir}/batches/{load_id}-{uuid.uuid4().hex[:8]}", mode, pattern)
+        write(result.loaded, name, load_id)
+        # A repeated load rewrites only the folder that this stream wrote for it.
+        result.status.write.mode("overwrite").parquet(f"{work_dir}/status/{load_id}")
+        skipped = result.status.filter(F.col("status") == "skipped")
+        for row in skipped.select("path", "errors").limit(REPORTED_FILES).collect():
+            log.warning("skipped %s with %d errors", row["path"], row["errors"])
+
+    return load_files
 
 
 def auto_ingest(spark: SparkSession, listing: DataFrame, records: Callable[[], DataFrame], name: str,
                 checkpoint_root: str, work_dir: str, mode: str = load.BY_NAME,
-                pattern: str = PARQUET_PATTERN, trigger: dict | None = None) -> StreamingQuery:
+                pattern: str = PARQUET_PATTERN, trigger: dict | None = None, patience: dt.timedelta = PATIENCE) -> StreamingQuery:
     """Start loading every new staged file under the prefix into the stream-fed table ``name``.
 
     ``listing`` is a streaming DataFrame of stage listing rows; ``records`` reads the
     staged records; every micro-batch calls it, since records arrive while the stream runs. Each micro-batch keeps its per-file verdicts under
-    ``work_dir/status`` so skipped files stay reported. A readable file without records stays pending
-    and is looked up again with the next batch. ``trigger`` defaults to
-    ``availableNow`` (load what is there, then stop).
+    ``work_dir/status`` so skipped files stay reported. Records that come up to ``patience`` after their file was
+    first seen are loaded by the next batch. ``trigger`` defaults to ``availableNow`` (load what is there, then stop).
     """
     checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
     epoch = checkpoint.rstrip("/").rsplit("/", 1)[-1]
-    selected = listing.filter(F.col("path").rlike(pattern))
+    load_files = stage_loader(spark, name, work_dir, mode, pattern)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        pending = f"{work_dir}/pending/{epoch}"
-        if batch_id:
-            batch = batch.unionByName(_still_waiting(spark, f"{pending}-{batch_id - 1}"))
-        stage, _ = split_waiting(batch, records(), f"{pending}-{batch_id}")
-        if stage.files.isEmpty():
-            return
-        attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
-        result = load.prepare_load(spark, stage, attempt, mode, pattern)
-        write_batch(result.loaded, name, f"{epoch}-{batch_id}")
-        # A batch replayed after a failure rewrites only the folders this stream wrote for it.
-        result.status.write.mode("overwrite").parquet(f"{work_dir}/status/{epoch}-{batch_id}")
-        for row in result.status.filter(F.col("status") == "skipped").select("path", "errors").collect():
-            log.warning("skipped %s with %d errors", row["path"], row["errors"])
+        load_arrivals(batch, records(), load_files, work_dir, epoch, batch_id, patience)
 
     return (
-        selected.writeStream.foreachBatch(load_batch)
+        with_clock(listing.filter(F.col("path").rlike(pattern))).writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -196,17 +240,11 @@ def auto_ingest_directory(spark: SparkSession, prefix: str, name: str, checkpoin
     checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
     epoch = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
+    load_files = stage_loader(spark, name, work_dir, mode, pattern)
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        stage = stage_from_listing(spark, batch, pattern)
-        attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
-        result = load.prepare_load(spark, stage, attempt, mode, pattern)
-        write_batch(result.loaded, name, f"{epoch}-{batch_id}")
-        # A batch replayed after a failure rewrites only the folders this stream wrote for it.
-        result.status.write.mode("overwrite").parquet(f"{work_dir}/status/{epoch}-{batch_id}")
-        for row in result.status.filter(F.col("status") == "skipped").select("path", "errors").collect():
-            log.warning("skipped %s with %d errors", row["path"], row["errors"])
+        if not batch.isEmpty():
+            load_files(stage_from_listing(spark, batch, pattern), f"{epoch}-{batch_id}")
 
     return (
         directory_stream(spark, prefix).writeStream.foreachBatch(load_batch)

@@ -8,7 +8,6 @@ it must remember them for good.
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Callable
 
@@ -19,9 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import load
 from tidemark.sources.stage import PARQUET_PATTERN
-from tidemark.streaming.ingest import ingest_checkpoint, split_waiting, write_batch
-
-log = logging.getLogger(__name__)
+from tidemark.streaming.ingest import LISTING_SCHEMA, ingest_checkpoint, load_arrivals, read_if_written, stage_loader, with_clock
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -148,33 +145,27 @@ def ingest_from_notifications(spark: SparkSession, events: DataFrame, files: Cal
     handled, loads nothing, also after a restart. Removals unload nothing. The state
     holds one entry per distinct object. ``files`` reads the stage listing,
     where a notified object's schema stands, and ``records`` the staged records; every micro-batch
-    reads both anew. An object that isn't listed yet, or has no records yet, stays pending and is looked up again with the next batch.
+    reads both anew. An object that isn't listed yet stays pending and is looked up again with the next batch; records that come
+    late are loaded as in ``auto_ingest``.
     """
     checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
     epoch = checkpoint.rstrip("/").rsplit("/", 1)[-1]
-    firsts = created_parquet(events, pattern).dropDuplicates(["object_key"])
+    load_files = stage_loader(spark, name, work_dir, mode, pattern)
+    firsts = created_parquet(events, pattern).dropDuplicates(["object_key"]).select(F.col("object_key").alias("path"))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        keys = batch.select(F.col("object_key").alias("path"))
         pending = f"{work_dir}/pending/{epoch}"
-        if batch_id:
-            keys = keys.unionByName(spark.read.schema("path string").parquet(f"{pending}-{batch_id - 1}"))
-        keys, listed = keys.distinct(), files()
-        notified = listed.join(keys, "path", "left_semi")
-        stage, waiting = split_waiting(notified, records(), f"{work_dir}/waiting/{epoch}-{batch_id}")
-        unlisted = keys.join(listed, "path", "left_anti")
-        unlisted.unionByName(waiting.select("path")).write.mode("overwrite").parquet(f"{pending}-{batch_id}")
-        if stage.files.isEmpty():
-            return
-        attempt = f"{work_dir}/batches/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
-        result = load.prepare_load(spark, stage, attempt, mode, pattern)
-        write_batch(result.loaded, name, f"{epoch}-{batch_id}")
-        result.status.write.mode("overwrite").parquet(f"{work_dir}/status/{epoch}-{batch_id}")
-        for row in result.status.filter(F.col("status") == "skipped").select("path", "errors").collect():
-            log.warning("skipped %s with %d errors", row["path"], row["errors"])
+        keys = batch.unionByName(read_if_written(spark, f"{pending}-{batch_id - 1}", batch.schema)).distinct()
+        # One look at the listing decides what is loaded and what stays pending.
+        found = keys.join(files().select(*LISTING_SCHEMA.names), "path", "left")
+        path = f"{work_dir}/notified/{epoch}-{batch_id}-{uuid.uuid4().hex[:8]}"
+        found.write.parquet(path)
+        found = spark.read.schema(found.schema).parquet(path)
+        load_arrivals(found.filter("file_id is not null"), records(), load_files, work_dir, epoch, batch_id)
+        found.filter("file_id is null").select("path").write.mode("overwrite").parquet(f"{pending}-{batch_id}")
 
     return (
-        firsts.writeStream.foreachBatch(load_batch)
+        with_clock(firsts).writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
