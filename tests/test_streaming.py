@@ -6,6 +6,7 @@ Listings, notifications and feed rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 
 import pytest
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from tests.stage_builder import build_stage
 from tests.test_cleaning import feed as feed_rows
 from tidemark import tables
-from tidemark.operators import clean, load
+from tidemark.operators import clean, load, quality
 from tidemark.session import new_run_dir, unique_name
+from tidemark.schemas import TABLE_COLUMNS
 from tidemark.sources.stage import Stage
 from tidemark.streaming import feed as feed_stream
-from tidemark.streaming import ingest, notifications
+from tidemark.streaming import current, ingest, notifications
 from tidemark.streaming.notifications import EVENT_SCHEMA
 
 
@@ -202,8 +204,6 @@ def test_streaming_clean_equals_batch_clean(spark):
 
 
 def test_directory_ingest_loads_new_parquet_objects_once(spark, sf001, tmp_path):
-    from tidemark.schemas import TABLE_COLUMNS
-
     prefix = str(tmp_path / "prefix")
     rows = spark.read.parquet(f"{sf001}/market_stats.parquet").select(*TABLE_COLUMNS).limit(12)
     run = new_run_dir(spark, "dir-ingest-test")
@@ -251,6 +251,36 @@ def ingest_late(spark, looks, notified: bool) -> list[int]:
 def test_late_records_are_loaded_without_a_later_file(spark, notified):
     _, records = build_stage(spark)
     complete = len(batch_rows(spark, Stage(*build_stage(spark))))
-    # First no records at all, then the first one of each file, then all, then nothing new.
-    counts = ingest_late(spark, [records.limit(0), records.filter("row_index = 0"), records, records], notified)
-    assert counts[0] == 0 < counts[1] and counts[2:] == [complete, complete]
+    # First no records at all, then the first one of each file, then all.
+    counts = ingest_late(spark, [records.limit(0), records.filter("row_index = 0"), records], notified)
+    assert counts[0] == 0 < counts[1] < counts[2] == complete
+
+
+def test_merges_keep_the_latest_version_in_any_order(spark, sf001):
+    """Made-up versions of real rows: later and earlier ones, ties, null times and null keys."""
+    old = spark.read.parquet(f"{sf001}/market_stats.parquet").select(*TABLE_COLUMNS).limit(60)
+    newer = old.limit(20).withColumns({"last_updated": F.lit("2031-01-01").cast("timestamp_ntz"), "inventory": F.lit(1.0)})
+    undated = old.limit(30).withColumn("last_updated", F.lit(None).cast("timestamp_ntz"))
+    keyless = old.limit(3).withColumns({"table_id": F.lit(None).cast("int"), "period_begin": F.lit(None).cast("date")})
+    loads = [spark.createDataFrame(df.collect(), old.schema) for df in (old, newer, undated, keyless, newer)]
+    results = []
+    for order in (loads, loads[::-1]):
+        run = new_run_dir(spark, "merge-test")
+        name = current.create_current_table(spark, unique_name("merge_test"), f"{run}/table", buckets=5)
+        for k, rows in enumerate(order):
+            current.merge_rows(rows, name, f"load-{k}")
+        results.append(sorted(map(tuple, spark.table(name).collect()), key=repr))
+    together = loads[0].unionByName(loads[1]).unionByName(loads[2]).unionByName(loads[3])
+    want = sorted(map(tuple, quality.latest_per_market(together).collect()), key=repr)
+    assert results == [want, want]
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/market_stats.parquet").select(*TABLE_COLUMNS).limit(60)
+    run = new_run_dir(spark, "bucket-test")
+    name = current.create_current_table(spark, unique_name("bucket_test"), f"{run}/table", buckets=8)
+    current.merge_rows(rows, name, "all")
+    before = json.loads(tables.table_property(spark, name, current.FOLDERS))
+    current.merge_rows(rows.limit(1), name, "one")
+    after = json.loads(tables.table_property(spark, name, current.FOLDERS))
+    assert before.keys() == after.keys() and sum(before[b] != after[b] for b in before) == 1

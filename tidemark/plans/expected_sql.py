@@ -571,6 +571,13 @@ LOAD_STAGE_BY_NAME = f"""
 WITH {_stage_sql(False)}
 SELECT {_ALL} FROM conformed WHERE file_id IN (SELECT file_id FROM status WHERE selected AND errors = 0)"""
 
+LATEST_OF_STAGE = f"""
+WITH {_stage_sql(False)},
+loaded AS (SELECT {_ALL} FROM conformed WHERE file_id IN (SELECT file_id FROM status WHERE selected AND errors = 0))
+SELECT DISTINCT {_ALL} FROM (
+  SELECT *, max(coalesce(last_updated, {_OLDEST})) OVER (PARTITION BY {_KEY}) AS _mv FROM loaded
+) WHERE coalesce(last_updated, {_OLDEST}) = _mv"""
+
 AUTO_INGEST_EVENTS = f"""
 WITH {_stage_sql(False)}
 SELECT {_ALL} FROM conformed WHERE file_id IN (

@@ -74,7 +74,7 @@ def create_ingest_table(spark: SparkSession, name: str, root: str) -> str:
 
 def ingest_checkpoint(spark: SparkSession, name: str, checkpoint_root: str) -> str:
     """The checkpoint folder of the table's current epoch."""
-    epoch = tables.table_property(spark, loads_table(name), tables.EPOCH_PROPERTY)
+    epoch = tables.table_property(spark, name, tables.EPOCH_PROPERTY) or tables.table_property(spark, loads_table(name), tables.EPOCH_PROPERTY)
     return f"{checkpoint_root.rstrip('/')}/{name}/{epoch}"
 
 
@@ -182,17 +182,19 @@ def stage_loader(spark: SparkSession, name: str, work_dir: str, mode: str, patte
 
 def auto_ingest(spark: SparkSession, listing: DataFrame, records: Callable[[], DataFrame], name: str,
                 checkpoint_root: str, work_dir: str, mode: str = load.BY_NAME,
-                pattern: str = PARQUET_PATTERN, trigger: dict | None = None, patience: dt.timedelta = PATIENCE) -> StreamingQuery:
+                pattern: str = PARQUET_PATTERN, trigger: dict | None = None, patience: dt.timedelta = PATIENCE,
+                write: Callable[[DataFrame, str, str], None] = write_batch) -> StreamingQuery:
     """Start loading every new staged file under the prefix into the stream-fed table ``name``.
 
     ``listing`` is a streaming DataFrame of stage listing rows; ``records`` reads the
     staged records; every micro-batch calls it, since records arrive while the stream runs. Each micro-batch keeps its per-file verdicts under
     ``work_dir/status`` so skipped files stay reported. Records that come up to ``patience`` after their file was
-    first seen are loaded by the next batch. ``trigger`` defaults to ``availableNow`` (load what is there, then stop).
+    first seen are loaded by the next batch. ``write`` puts a load's rows into the table: ``write_batch`` appends
+    them, ``current.merge_rows`` updates a table made by ``current.create_current_table``. ``trigger`` defaults to ``availableNow`` (load what is there, then stop).
     """
     checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
     epoch = checkpoint.rstrip("/").rsplit("/", 1)[-1]
-    load_files = stage_loader(spark, name, work_dir, mode, pattern)
+    load_files = stage_loader(spark, name, work_dir, mode, pattern, write)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_arrivals(batch, records(), load_files, work_dir, epoch, batch_id, patience)
