@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import anchors, licenses, mixing, packing, quality, repeats, resampling, simhash, sketches, suffixes, tokens, toxicity, trees, urls
@@ -288,6 +289,23 @@ def test_text_statistics_follow_their_definition():
         assert quality.statistics(text)[:5] == want
 
 
+@pytest.mark.parametrize("ranges", [3, 1024])
+@pytest.mark.parametrize("spread", ["hashed", "negative", "one far"])
+def test_buckets_stay_small_however_ids_are_spread(spark, monkeypatch, spread, ranges):
+    monkeypatch.setattr(sketches, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(sketches, "RANGES", ranges)
+    rng = random.Random(4)
+    ids = {"hashed": [rng.randrange(-(2**63), 2**63) for _ in range(1000)], "negative": list(range(-1000, 0)), "one far": [*range(999), 2**62]}[spread]
+    df = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(3)
+    placed, in_bucket = sketches.with_next(df)
+    found = placed.withColumn("next", F.lead("text").over(in_bucket)).filter("not borrowed").collect()
+    ids.sort()
+    assert {r["doc_id"]: r["next"] for r in found} == {i: f"text {j}" for i, j in zip(ids, ids[1:] + ids[:1], strict=True)}
+    most = max(collections.Counter(r["bucket"] for r in found).values())
+    # With few quantiles, the far id's range is one bucket: a third of the rows, give or take the quantiles' error.
+    assert most <= (60 if ranges == 1024 else 500)
+
+
 def test_edited_texts_take_their_end_from_the_next_document(docs):
     named = sorted((r[0], r[1] or "") for r in rows() if r[0] not in (None, 3))
     found = {r["doc_id"]: r for r in sketches.edited_likeness(docs.filter("doc_id <> 3")).collect()}

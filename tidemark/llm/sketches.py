@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SIZE = 128
 BUCKET_ROWS = 500
+# Quantiles of the ids that the driver holds at most.
+RANGES = 1024
 
 
 def shingle_hashes(text: Column, words: int = 5) -> Column:
@@ -64,6 +66,33 @@ def as_text(a: Column) -> Column:
     return F.lower(F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
 
 
+def id_buckets(docs: DataFrame) -> Column:
+    """A number for each ``doc_id`` that never falls as ids rise; about ``BUCKET_ROWS`` rows share one, however ids are spread.
+
+    Ranges between approximate quantiles hold equally many rows. In a table too large for that many quantiles, each
+    range is cut further into equally wide parts. Null ids come last.
+    """
+    low, high, rows = docs.agg(F.min("doc_id").cast("double"), F.max("doc_id").cast("double"), F.count("*")).first()
+    if low is None or low == high:
+        return F.when(F.col("doc_id").isNull(), 1).otherwise(0).cast("long")
+    ranges = min(RANGES, -(-rows // BUCKET_ROWS))
+    inner = docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 1 / (4 * ranges)) if ranges > 1 else []
+    edges = sorted({low, *inner, high})
+    parts = -(-rows // (BUCKET_ROWS * ranges))
+    ids = F.col("doc_id").cast("double")
+    # Halving the candidates finds an id's range in a few steps of plain arithmetic.
+    at, step = F.lit(0), 1 << (len(edges) - 1).bit_length()
+    held = F.lit([*edges[:-1], *[float("inf")] * (2 * step - len(edges) + 1)])
+
+    def onward(by: int):
+        return lambda x: F.when(ids >= F.get(held, x + by), x + by).otherwise(x)
+
+    while step := step // 2:
+        at = F.transform(F.array(at), onward(step))[0]
+    inside = F.transform(F.array(at), lambda x: x * parts + F.least(F.lit(parts - 1), F.floor((ids - F.get(held, x)) / (F.get(F.lit(edges), x + 1) - F.get(held, x)) * parts)))[0]
+    return F.coalesce(inside, F.lit(len(edges) * parts)).cast("long")
+
+
 def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
     """Deals documents, in order of ``doc_id``, into small buckets, each ending in a copy of the next one's first row.
 
@@ -71,15 +100,14 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
     document everywhere, after the last one the first. Null ids come last; equal ids stand in
     order of their texts' hashes. Drop rows that are ``borrowed`` afterwards.
     """
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    width = max(1, (high - low + 1) * BUCKET_ROWS // max(rows, 1))
-    bucket = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit((high - low) // width + 1)).cast("long")
-    rows = docs.select(bucket.alias("bucket"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.orderBy("bucket")
-    firsts = rows.groupBy("bucket").agg(F.min("doc_id").alias("first_id"))
-    before = F.coalesce(F.lag("bucket").over(order), F.max("bucket").over(Window.partitionBy()))
-    firsts = firsts.select("first_id", before.alias("before"))
+    rows = docs.select(id_buckets(docs).alias("bucket"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    firsts = rows.groupBy("bucket").agg(F.min("doc_id").alias("first_id")).withColumn("stretch", F.floor(F.col("bucket") / RANGES))
+    # The bucket before each: within a stretch of buckets, else the last one of the stretch before, else the last of all.
+    stretches = firsts.groupBy("stretch").agg(F.max("bucket").alias("last"))
+    last = F.coalesce(F.lag("last").over(Window.orderBy("stretch")), F.max("last").over(Window.partitionBy()))
+    stretches = stretches.select("stretch", last.alias("last_before"))
+    before = F.coalesce(F.lag("bucket").over(Window.partitionBy("stretch").orderBy("bucket")), F.col("last_before"))
+    firsts = firsts.join(stretches, "stretch").select("first_id", before.alias("before"))
     found = rows.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
     own = F.struct("bucket", F.lit(False).alias("borrowed"))
     lent = F.struct(F.col("before").alias("bucket"), F.lit(True).alias("borrowed"))
