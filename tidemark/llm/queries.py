@@ -22,7 +22,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur more than once."""
+    """What is left of every document without the 400-byte strings that occur more than once.
+
+    The checksum is that of the remaining bytes. In ``kept_text`` a replacement character stands for a character that was cut in two.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = repeats.remove_repeats(docs)
     return cut.select(
@@ -31,6 +34,7 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 
