@@ -180,3 +180,49 @@ def test_a_load_can_stop_on_any_error(spark, stage):
     with pytest.raises(load.LoadFailed, match="4 staged files"):
         load.load_stage(spark, stage, table, new_run_dir(spark, "abort-test"), on_error="abort")
     assert spark.table(table).count() == 0
+
+
+def nested_expressions() -> list[str]:
+    expressions = [f"record:{c}" for c in TABLE_COLUMNS]
+    expressions[TABLE_COLUMNS.index("median_sale_price")] = "record:price.median"
+    expressions[TABLE_COLUMNS.index("city")] = "upper(try_variant_get(record, '$.place.names[0]', 'string'))"
+    return expressions
+
+
+def test_the_callers_expressions_reach_into_nested_records(spark):
+    schema = "file_id bigint, path string, modified_at timestamp, file_schema array<struct<name:string,type:string>>"
+    columns = [("table_id", "int"), ("price", "struct"), ("place", "struct"), ("period_begin", "timestamp")]
+    files = spark.createDataFrame([(k, f"a/{k}.parquet", dt.datetime(2025, 1, 1), columns) for k in (1, 2, 3)], schema)
+    good = '{"table_id": 7, "period_begin": "2024-05-01 00:00:00", "price": {"median": 612500.0}, "place": {"names": ["Ash", "Elm"]}}'
+    records = spark.createDataFrame([
+        (1, 0, good), (1, 1, '{"table_id": null, "Table_ID": 8}'), (2, 0, good), (2, 1, '{"price": {"median": "NA"}}'), (3, 0, '{"table_id": '),
+    ], "file_id bigint, row_index bigint, record string")
+    table = tables.recreate_table(spark, unique_name("nested_test"), new_run_dir(spark, "nested-test"))
+    result = load.load_stage(spark, Stage(files, records), table, new_run_dir(spark, "nested-load"), expressions=nested_expressions())
+    rows = {(r["table_id"], r["city"], r["median_sale_price"], r["period_begin"]) for r in spark.table(table).collect()}
+    assert rows == {(7, "ASH", 612500.0, dt.date(2024, 5, 1)), (None, None, None, None)}
+    errors = {(e["path"], e["row_index"], e["column_name"], e["value"]) for e in result.errors.collect()}
+    assert errors == {("a/2.parquet", 1, "median_sale_price", "NA"), ("a/3.parquet", 0, None, '{"table_id": ')}
+    with pytest.raises(ValueError, match="1 expressions"):
+        load.load_stage(spark, Stage(files, records), table, new_run_dir(spark, "nested-load"), expressions=["NULL"])
+
+
+def test_real_files_load_as_typed_columns(spark, tmp_path):
+    """Only the columns that the table needs are read, no text is parsed, and nothing is joined by file."""
+    from tidemark.sources.stage import stage_from_directory
+
+    source = "7 AS Table_ID, 'Ash' AS City, {price} AS median_sale_price, 12.0D AS period_duration, 'x' AS note, struct(1.5D AS median) AS price"
+    for name, price in (("good", "'612500.0'"), ("bad", "'NA'")):
+        spark.sql(f"SELECT {source.format(price=price)}").write.parquet(str(tmp_path / name))
+    stage = stage_from_directory(spark, str(tmp_path))
+    result = load.prepare_load(spark, stage, new_run_dir(spark, "typed-test"))
+    assert [(r["table_id"], r["city"], r["median_sale_price"], r["period_duration"]) for r in result.loaded.collect()] == [(7, "Ash", 612500.0, 12)]
+    assert [(e["column_name"], e["value"]) for e in result.errors.collect()] == [("median_sale_price", "NA")]
+    plan = load.conform_stage(stage, load.file_plan(stage.files), load.BY_NAME)._jdf.queryExecution().executedPlan().toString()
+    assert "json" not in plan.lower() and "Join" not in plan and "Exchange" not in plan and "note" not in plan.split("ReadSchema")[1]
+
+    mapped = load.prepare_load(spark, stage, new_run_dir(spark, "typed-test"), expressions=["record:price.median"] * 22 + ["NULL"] * 6)
+    assert mapped.status.filter("status = 'skipped'").count() == 2  # 1.5 is no date and no whole number
+    prices = ["record:price.median" if c == "median_sale_price" else "NULL" for c in TABLE_COLUMNS]
+    mapped = load.prepare_load(spark, stage, new_run_dir(spark, "typed-test"), expressions=prices)
+    assert [r["median_sale_price"] for r in mapped.loaded.collect()] == [1.5, 1.5]

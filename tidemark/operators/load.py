@@ -7,6 +7,9 @@ Two ways to bind a file's columns to the table's:
 * ``by_mapping``: the i-th of 28 expressions fills the i-th table column, each
   reading the record field named exactly like that column.
 
+A caller can give 28 SQL expressions instead. They read the whole record as a variant named ``record``, with
+nested fields as in ``record:price.median``. Their results convert by the rules below; one that doesn't skips the file.
+
 Coercion rules (file type -> table type), decided per file from its schema:
 
 * accepted as is: the same type, integer to double, any value to text, timestamp to
@@ -20,12 +23,14 @@ Coercion rules (file type -> table type), decided per file from its schema:
 
 Any error leaves the whole file out of the load; every error is reported.
 
-The records are parsed once: the conformed rows are written to the run folder, and
-the per-file verdicts and the load itself read that copy.
+The records are converted once: the conformed rows are written to the run folder, and
+the per-file verdicts and the load itself read that copy. Real Parquet files are read as typed columns, one read for
+each file schema; a stage kept as tables holds its records as JSON text, which is parsed.
 """
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,7 +39,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import sqltext as S
 from tidemark.schemas import PERIOD_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA
-from tidemark.sources.stage import PARQUET_PATTERN, Stage, is_selected
+from tidemark.sources.stage import PARQUET_PATTERN, SameSchemaFiles, Stage, is_selected
 
 BY_NAME = "by_name"
 BY_MAPPING = "by_mapping"
@@ -187,6 +192,76 @@ def conform_records(records: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def _cast_sql(source: T.DataType, target: T.DataType) -> str | None:
+    """The plain cast that takes every value of ``source`` to ``target``, or null if values have to be checked."""
+    times = (T.TimestampType, T.TimestampNTZType)
+    safe = (
+        source == target
+        or isinstance(target, T.StringType)
+        or isinstance(target, T.DoubleType) and isinstance(source, T.NumericType)
+        or isinstance(target, T.IntegerType) and isinstance(source, (T.ByteType, T.ShortType))
+        or isinstance(target, (T.DateType, T.TimestampNTZType)) and isinstance(source, (T.DateType, *times))
+        or isinstance(source, T.NullType)
+    )
+    return target.simpleString() if safe else None
+
+
+def convert_columns(rows: DataFrame, expressions: list[str]) -> DataFrame:
+    """Rows whose i-th SQL expression fills the i-th table column, in table types.
+
+    Keeps ``file_id``, ``path`` and ``row_index``, and adds ``errors`` (values that did not convert) and ``cell_errors``
+    (their number). Each expression and each conversion is computed once. Variants convert as their text does. A column
+    ``unparsed``, if there is one, holds texts that are no records; each counts as an error.
+    """
+    if len(expressions) != len(TABLE_COLUMNS):
+        raise ValueError(f"{len(expressions)} expressions for {len(TABLE_COLUMNS)} table columns")
+    keys = ["file_id", "path", "row_index"]
+    types = [f.dataType for f in rows.selectExpr(*[f"{e} AS `_{i}`" for i, e in enumerate(expressions)]).schema]
+    read, values, failures = [], [], []
+    for i, (expression, source, field) in enumerate(zip(expressions, types, TABLE_SCHEMA.fields, strict=True)):
+        cast, kind = _cast_sql(source, field.dataType), field.dataType.simpleString()
+        if isinstance(source, T.VariantType):
+            cast, expression = None, f"try_variant_get({expression}, '$', 'string')"
+        elif cast is None:
+            expression = f"CAST({expression} AS STRING)"
+        read.append(f"{expression} AS `_{i}`")
+        values.append(f"{f'CAST(`_{i}` AS {cast})' if cast else _value_sql(f'`_{i}`', field.dataType)} AS `{field.name}`")
+        if cast is None and not isinstance(field.dataType, T.StringType):
+            error = _error_sql(repr(field.name), f"`_{i}`", repr(kind), repr("conversion"))
+            failures.append((f"`_{i}`", f"CASE WHEN `_{i}` IS NOT NULL AND `{field.name}` IS NULL THEN {error} END"))
+    if "unparsed" in rows.columns:
+        read.append("unparsed")
+        failures.append(("unparsed", f"CASE WHEN unparsed IS NOT NULL THEN {_error_sql('NULL', 'unparsed', 'NULL', repr('conversion'))} END"))
+    converted = rows.selectExpr(*keys, *read).selectExpr(*keys, *values, *[checked for checked, _ in failures])
+    fields = ", ".join(f"{name}: string" for name in ERROR_FIELDS)
+    errors = f"CAST(array_compact(array({', '.join(error for _, error in failures)})) AS array<struct<{fields}>>) AS errors"
+    return converted.selectExpr(*keys, *TABLE_COLUMNS, errors).withColumn("cell_errors", F.size("errors"))
+
+
+def columns_by_name(files: SameSchemaFiles, mode: str = BY_NAME) -> list[str]:
+    """For each table column the file column that fills it, as an expression over ``record``; null where there is none."""
+    names = files.rows.schema["record"].dataType.names
+    found = {name.lower() if mode == BY_NAME else name: f"record.`{name}`" for name in reversed(names)}
+    return [found.get(c, "NULL") for c in TABLE_COLUMNS]
+
+
+def conform_stage(stage: Stage, plan: DataFrame, mode: str, expressions: list[str] | None = None) -> DataFrame:
+    """The records of the planned files in table types, with their errors, read in the way that suits the stage."""
+    if stage.typed is not None:
+        parts = []
+        for files in stage.typed:
+            rows = files.rows.withColumn("record", F.to_variant_object("record")) if expressions else files.rows
+            parts.append(convert_columns(rows, expressions or columns_by_name(files, mode)))
+        if parts:
+            return functools.reduce(DataFrame.unionByName, parts)
+    if expressions is None:
+        return conform_records(stage.records, plan)
+    readable = plan.filter("has_schema").select("file_id", "path")
+    parsed = F.try_parse_json("record")
+    rows = stage.records.join(readable, "file_id").withColumns({"record": parsed, "unparsed": F.when(parsed.isNull(), F.col("record"))})
+    return convert_columns(rows, expressions)
+
+
 def conform_types(stage: Stage) -> DataFrame:
     """Every record of every file with a schema in table types, with its count of row errors.
 
@@ -262,15 +337,16 @@ class LoadResult:
 
 
 def prepare_load(spark: SparkSession, stage: Stage, run_dir: str, mode: str = BY_NAME,
-                 pattern: str = PARQUET_PATTERN) -> LoadResult:
+                 pattern: str = PARQUET_PATTERN, expressions: list[str] | None = None) -> LoadResult:
     """Conform the selected files once into ``run_dir`` and give every file its verdict; nothing is appended yet.
 
-    ``run_dir`` must be a new folder for this load; existing data there is never replaced.
+    ``run_dir`` must be a new folder for this load; existing data there is never replaced. The caller's ``expressions``
+    take the place of ``mode``.
     """
-    plan = file_plan(stage.files, mode, pattern)
+    plan = file_plan(stage.files, BY_MAPPING if expressions else mode, pattern)
     selected_plan = plan.filter(F.col("selected"))
     conformed_path = f"{run_dir}/conformed"
-    conform_records(stage.records, selected_plan).write.mode("errorifexists").parquet(conformed_path)
+    conform_stage(stage, selected_plan, mode, expressions).write.mode("errorifexists").parquet(conformed_path)
     conformed = spark.read.parquet(conformed_path)
     status_path = f"{run_dir}/file_status"
     file_status(plan, conformed).write.mode("errorifexists").parquet(status_path)
@@ -290,14 +366,15 @@ class LoadFailed(RuntimeError):
 
 
 def load_stage(spark: SparkSession, stage: Stage, table: str, run_dir: str, mode: str = BY_NAME,
-               on_error: str = "skip_file") -> LoadResult:
+               on_error: str = "skip_file", expressions: list[str] | None = None) -> LoadResult:
     """Append every loadable staged file into ``table``; files with errors are skipped and reported.
 
-    With ``on_error="abort"`` any such file raises ``LoadFailed`` before anything is appended.
+    With ``on_error="abort"`` any such file raises ``LoadFailed`` before anything is appended. With ``expressions``,
+    the i-th SQL expression over ``record`` fills the i-th table column.
     """
     if on_error not in ("skip_file", "abort"):
         raise ValueError(f"unknown on_error {on_error!r}")
-    result = prepare_load(spark, stage, run_dir, mode)
+    result = prepare_load(spark, stage, run_dir, mode, expressions=expressions)
     failing = result.status.filter("status = 'skipped'").count() if on_error == "abort" else 0
     if failing:
         raise LoadFailed(f"{failing} staged files have errors; see {run_dir}/file_status")

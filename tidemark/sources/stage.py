@@ -21,19 +21,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import read_table
+from tidemark.session import new_run_dir, read_table
 
 PARQUET_PATTERN = r"\.parquet$"
 
 
+@dataclass(frozen=True)
+class SameSchemaFiles:
+    """Parquet files that share a schema: ``file_id``, ``path``, ``row_index``, and the typed columns as a struct ``record``."""
+
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Stage:
+    """``typed`` holds the records of real files as typed columns; it is null for a stage kept as tables."""
+
     files: DataFrame
     records: DataFrame
+    typed: tuple[SameSchemaFiles, ...] | None = None
 
     def restrict(self, files: DataFrame) -> "Stage":
         """The same stage limited to the given listing rows and their records."""
-        return Stage(files, self.records.join(files.select("file_id"), "file_id", "left_semi"))
+        ids = files.select("file_id")
+        typed = self.typed and tuple(SameSchemaFiles(t.rows.join(ids, "file_id", "left_semi")) for t in self.typed)
+        return Stage(files, self.records.join(ids, "file_id", "left_semi"), typed)
 
 
 def stage_from_tables(spark: SparkSession, tables_dir: str,
@@ -138,40 +150,36 @@ def directory_listing(spark: SparkSession, prefix: str) -> DataFrame:
 def stage_from_listing(spark: SparkSession, listing: DataFrame, pattern: str = PARQUET_PATTERN) -> Stage:
     """A stage from a listing of objects (path, size_bytes, modified_at).
 
-    Footers are read on the executors, one task per batch of paths. Records of the
-    readable selected files are read natively, one Spark read per distinct file schema
-    (only paths and schemas reach the driver), and rendered as JSON objects keyed by the
-    file's own column names, with the file's row position.
+    Footers are read once, on the executors, and kept with the listing in the work folder. The readable selected files
+    are read natively, one Spark read per distinct file schema; only paths and schemas reach the driver, which
+    hands them to these reads. ``records`` renders the same rows as JSON objects for those who ask for text.
     """
     footers = listing.select("path").mapInPandas(_footer_reader(), f"path string, file_schema {_FILE_SCHEMA_TYPE}")
-    files = listing.join(footers, "path", "left").select(
+    listed = f"{new_run_dir(spark, 'listing')}/files"
+    listing.join(footers, "path", "left").select(
         F.xxhash64("path").alias("file_id"), "path", F.element_at(F.split("path", "/"), -1).alias("file_name"),
         "size_bytes", "modified_at", F.when(F.col("path").rlike(pattern), F.col("file_schema")).alias("file_schema"),
-    )
+    ).write.parquet(listed)
+    files = spark.read.parquet(listed)
     readable = files.filter(F.col("file_schema").isNotNull())
     groups = readable.groupBy("file_schema").agg(F.collect_list("path").alias("paths")).collect()
-    parts = []
-    json_opts = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-                 "ignoreNullFields": "false"}
+    typed = []
     for group in groups:
         names = [f["name"] for f in group["file_schema"]]
         if len({n.lower() for n in names}) < len(names):
             continue
-        data = spark.read.parquet(*group["paths"])
-        parts.append(data.select(
-            F.col("_metadata.file_path").alias("_file_path"),
-            F.col("_metadata.row_index").alias("row_index"),
-            F.to_json(F.struct(*[F.col(f"`{n}`") for n in names]), json_opts).alias("record"),
-        ))
-    if parts:
-        records = parts[0]
-        for p in parts[1:]:
-            records = records.unionByName(p)
-        normalized = F.regexp_replace(F.col("_file_path"), "^file:/+", "file:/")
-        records = records.select(F.xxhash64(normalized).alias("file_id"), "row_index", "record")
-    else:
-        records = spark.createDataFrame([], "file_id bigint, row_index bigint, record string")
-    return Stage(files, records)
+        path = F.regexp_replace(F.col("_metadata.file_path"), "^file:/+", "file:/")
+        rows = spark.read.parquet(*group["paths"]).select(
+            F.xxhash64(path).alias("file_id"), path.alias("path"), F.col("_metadata.row_index").alias("row_index"),
+            F.struct(*[F.col(f"`{n}`") for n in names]).alias("record"),
+        )
+        typed.append(SameSchemaFiles(rows))
+    formats = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+               "ignoreNullFields": "false"}
+    records = spark.createDataFrame([], "file_id bigint, row_index bigint, record string")
+    for same in typed:
+        records = records.unionByName(same.rows.select("file_id", "row_index", F.to_json("record", formats).alias("record")))
+    return Stage(files, records, tuple(typed))
 
 
 def stage_from_directory(spark: SparkSession, prefix: str, pattern: str = PARQUET_PATTERN) -> Stage:

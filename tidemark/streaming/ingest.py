@@ -165,11 +165,12 @@ def load_arrivals(files: DataFrame, records: DataFrame, load_files: Callable[[St
 
 
 def stage_loader(spark: SparkSession, name: str, work_dir: str, mode: str, pattern: str,
-                 write: Callable[[DataFrame, str, str], None] = write_batch) -> Callable[[Stage, str], None]:
+                 write: Callable[[DataFrame, str, str], None] = write_batch,
+                 expressions: list[str] | None = None) -> Callable[[Stage, str], None]:
     """Loads a stage into ``name`` under a load id, keeps its per-file verdicts, and reports skipped files."""
 
     def load_files(stage: Stage, load_id: str) -> None:
-        result = load.prepare_load(spark, stage, f"{work_dir}/batches/{load_id}-{uuid.uuid4().hex[:8]}", mode, pattern)
+        result = load.prepare_load(spark, stage, f"{work_dir}/batches/{load_id}-{uuid.uuid4().hex[:8]}", mode, pattern, expressions)
         write(result.loaded, name, load_id)
         # A repeated load rewrites only the folder that this stream wrote for it.
         result.status.write.mode("overwrite").parquet(f"{work_dir}/status/{load_id}")
@@ -183,7 +184,7 @@ def stage_loader(spark: SparkSession, name: str, work_dir: str, mode: str, patte
 def auto_ingest(spark: SparkSession, listing: DataFrame, records: Callable[[], DataFrame], name: str,
                 checkpoint_root: str, work_dir: str, mode: str = load.BY_NAME,
                 pattern: str = PARQUET_PATTERN, trigger: dict | None = None, patience: dt.timedelta = PATIENCE,
-                write: Callable[[DataFrame, str, str], None] = write_batch) -> StreamingQuery:
+                write: Callable[[DataFrame, str, str], None] = write_batch, expressions: list[str] | None = None) -> StreamingQuery:
     """Start loading every new staged file under the prefix into the stream-fed table ``name``.
 
     ``listing`` is a streaming DataFrame of stage listing rows; ``records`` reads the
@@ -191,10 +192,11 @@ def auto_ingest(spark: SparkSession, listing: DataFrame, records: Callable[[], D
     ``work_dir/status`` so skipped files stay reported. Records that come up to ``patience`` after their file was
     first seen are loaded by the next batch. ``write`` puts a load's rows into the table: ``write_batch`` appends
     them, ``current.merge_rows`` updates a table made by ``current.create_current_table``. ``trigger`` defaults to ``availableNow`` (load what is there, then stop).
+    The i-th of the caller's ``expressions`` over ``record`` fills the i-th table column, as in ``load.load_stage``.
     """
     checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
     epoch = checkpoint.rstrip("/").rsplit("/", 1)[-1]
-    load_files = stage_loader(spark, name, work_dir, mode, pattern, write)
+    load_files = stage_loader(spark, name, work_dir, mode, pattern, write, expressions)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_arrivals(batch, records(), load_files, work_dir, epoch, batch_id, patience)
@@ -230,7 +232,7 @@ def directory_stream(spark: SparkSession, prefix: str, glob: str = "*.parquet",
 
 def auto_ingest_directory(spark: SparkSession, prefix: str, name: str, checkpoint_root: str, work_dir: str,
                           mode: str = load.BY_NAME, pattern: str = PARQUET_PATTERN,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, expressions: list[str] | None = None) -> StreamingQuery:
     """Load every new Parquet object below ``prefix`` into the stream-fed table ``name``.
 
     Each micro-batch turns its new paths into a stage (footers read on executors, one
@@ -242,7 +244,7 @@ def auto_ingest_directory(spark: SparkSession, prefix: str, name: str, checkpoin
     checkpoint = ingest_checkpoint(spark, name, checkpoint_root)
     epoch = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
-    load_files = stage_loader(spark, name, work_dir, mode, pattern)
+    load_files = stage_loader(spark, name, work_dir, mode, pattern, expressions=expressions)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
