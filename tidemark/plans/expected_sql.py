@@ -412,6 +412,16 @@ SELECT {_ALL} FROM market_stats m WHERE NOT EXISTS (
     AND s.period_begin IS NOT DISTINCT FROM m.period_begin)
 UNION ALL SELECT * FROM snap"""
 
+ROLLBACK_REFRESH = f"""
+WITH versions AS (
+  SELECT 1 AS version, 'load' AS operation, homes_sold FROM market_stats
+  UNION ALL SELECT 2, 'refresh', homes_sold FROM ({MONTHLY_REFRESH})
+  UNION ALL SELECT 3, 'restore', homes_sold FROM market_stats
+)
+SELECT version, operation, count(*) AS row_count, sum(homes_sold) FILTER (WHERE NOT isnan(homes_sold)) AS homes_sold,
+       version > 1 AS readable, version = 3 AS is_current
+FROM versions GROUP BY version, operation"""
+
 # The notebook cleaning over the feed as text (no NaN drop, no conversion).
 CLEAN_FEED_STRINGS = f"""
 SELECT {_lenient_date('period_begin')} AS period_begin, {_lenient_date('period_end')} AS period_end,

@@ -13,9 +13,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import tables
+from tidemark import tables, versions
 from tidemark.operators import clean, load, markets, models, profile, quality, summaries
-from tidemark.plans import refresh, transform
+from tidemark.plans import guard, refresh, transform
 from tidemark.schemas import FEED_COLUMNS, PERIOD_COLUMNS, TABLE_COLUMNS, TYPED_FEED_SCHEMA
 from tidemark.session import new_run_dir, read_table, unique_name
 from tidemark.sources.files import land_raw
@@ -336,12 +336,36 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A table loaded with ``market_stats`` after merging the cleaned feed into it by market key."""
-    table = _table_from_stats(spark, tables_dir, "market_stats_upsert")
-    merged = quality.upsert_snapshot(_snapshot(spark, tables_dir), spark.table(table))
-    tables.replace_contents(spark, table, merged, new_run_dir(spark, "upsert-table"))
+    table, run = _table_from_stats(spark, tables_dir, "market_stats_upsert"), new_run_dir(spark, "upsert")
+
+    def merge(rows: DataFrame) -> None:
+        tables.replace_contents(spark, table, quality.upsert_snapshot(rows, spark.table(table)), f"{run}/table")
+
+    refresh.monthly_refresh(spark, _feed(spark, tables_dir), run, table, publish=merge)
     return spark.table(table)
 
 
+def guarded_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measures' medians in ``market_stats`` and in the cleaned feed, which replaces the rows only if all are alike."""
+    table = _table_from_stats(spark, tables_dir, "market_stats_guarded")
+    return guard.guarded_refresh(spark, _feed(spark, tables_dir), new_run_dir(spark, "guarded"), table)
+
+
+def rollback_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A table's versions after a load, a refresh, a return to the loaded rows and a clean-up that keeps two."""
+    table = versions.VersionedTable(spark, unique_name("market_stats_versions"))
+    loaded = table.replace(_stats(spark, tables_dir).select(*TABLE_COLUMNS), "load")
+    run = new_run_dir(spark, "versions")
+    refresh.monthly_refresh(spark, _feed(spark, tables_dir), run, table.name, publish=lambda rows: table.replace(rows, "refresh"))
+    table.restore(loaded)
+    sold = F.sum(F.nanvl("homes_sold", F.lit(None))).alias("homes_sold")
+    sums = {version: table.read(version).agg(sold).first()["homes_sold"] for version in table.log()}
+    table.clean_up(keep=2)
+    log_ = table.log()
+    rows = [(v, e["operation"], e["row_count"], sums[v], e["readable"], v == max(log_)) for v, e in log_.items()]
+    return spark.createDataFrame(rows, "version int, operation string, row_count bigint, homes_sold double, readable boolean, is_current boolean")
+
+
 def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every published version of each market observation, and until when it was current."""
     return quality.version_history(_stats(spark, tables_dir))
@@ -352,15 +376,12 @@ def state_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.state_price_index(_stats(spark, tables_dir))
 
 
-def city_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """From the raw feed to the dashboard's city table: cleaned, converted, summarised and written; its rows."""
+def city_dashboard(spark: SparkSession, tables_dir: str, dashboard: str = "city_dashboard") -> DataFrame:
+    """From the raw feed to the table ``dashboard``, whose rows this run's cities replace; its rows."""
     run = new_run_dir(spark, "dashboard")
     table = _new_table(spark, "market_stats_dashboard")
-    result = refresh.monthly_refresh(spark, _feed(spark, tables_dir), run, table)
-    log.warning("%(rows_dropped)d feed rows dropped, %(rows_rejected)d rejected", result.counts)
-    cities = markets.city_dashboard(spark.table(table))
-    dashboard = tables.recreate_table(spark, unique_name("city_dashboard"), f"{run}/dashboard", cities.schema)
-    tables.replace_contents(spark, dashboard, cities, f"{run}/dashboard")
+    refresh.monthly_refresh(spark, _feed(spark, tables_dir), run, table)
+    versions.VersionedTable(spark, dashboard).replace(markets.city_dashboard(spark.table(table)))
     return spark.table(dashboard)
 
 
