@@ -684,6 +684,13 @@ WITH d AS (SELECT DISTINCT {_ALL} FROM market_stats),
 later AS (SELECT d.*, e.last_updated AS later FROM d LEFT JOIN d e ON {_SAME_KEY} AND e.last_updated > coalesce(d.last_updated, {_OLDEST}))
 SELECT {_ALL}, min(later) AS valid_to, min(later) IS NULL AS is_current FROM later GROUP BY {_ALL}"""
 
+# The listing has a schema exactly for complete files, and staged_rows holds their records.
+AUDIT_STAGE_OBJECTS = """
+SELECT path, file_schema IS NOT NULL AS readable, CASE WHEN file_schema IS NOT NULL THEN coalesce(n, 0) END AS row_count,
+       CAST(len(file_schema) AS INT) AS column_count, CASE WHEN file_schema IS NOT NULL THEN TRUE END AS schema_matches
+FROM staged_files LEFT JOIN (SELECT file_id, count(DISTINCT row_index) AS n FROM staged_rows GROUP BY file_id) USING (file_id)
+WHERE path LIKE '%.parquet'"""
+
 MISSED_NOTIFICATIONS = """
 WITH e AS (
   SELECT object_key AS path, max(event_time) AS last_event_time,

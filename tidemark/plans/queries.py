@@ -19,6 +19,7 @@ from tidemark.plans import guard, refresh, transform
 from tidemark.schemas import FEED_COLUMNS, PERIOD_COLUMNS, TABLE_COLUMNS, TYPED_FEED_SCHEMA
 from tidemark.session import new_run_dir, read_table, unique_name
 from tidemark.sources.files import land_raw
+from tidemark.sources.stage import audit_objects
 from tidemark.sources.stage import list_stage as _list_stage
 from tidemark.sources.stage import missed_notifications as _missed_notifications
 from tidemark.sources.stage import scan_stage as _scan_stage
@@ -503,6 +504,11 @@ def missed_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _missed_notifications(read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "file_events"))
 
 
+def audit_stage_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged Parquet object opened and compared with the listing, to find uploads that were cut short."""
+    return audit_objects(read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "staged_objects"))
+
+
 def validate_named_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run of the newest Parquet file whose periods are timestamps: every error that keeps it out of the table."""
     stage = stage_from_tables(spark, tables_dir)

@@ -84,16 +84,14 @@ def scan_stage(stage: Stage, pattern: str = PARQUET_PATTERN) -> tuple[DataFrame,
 _FILE_SCHEMA_TYPE = "array<struct<name:string,type:string>>"
 
 
-def _footer_reader():
-    """A self-contained function that reads Parquet footers of a batch of paths on an executor.
+def _footer():
+    """A self-contained function that reads a Parquet footer: column names and types, and the number of records.
 
     Everything it needs is defined inside it, so it ships to executors by value.
     """
 
-    def reader(batches):
-        import pandas as pd
+    def footer(source):
         import pyarrow as pa
-        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         def type_name(t) -> str:
@@ -117,6 +115,21 @@ def _footer_reader():
                 return "decimal"
             return str(t)
 
+        file = pq.ParquetFile(source)
+        return [{"name": f.name, "type": type_name(f.type)} for f in file.schema_arrow], file.metadata.num_rows
+
+    return footer
+
+
+def _footer_reader():
+    """A self-contained function that reads the footers of a batch of paths on an executor."""
+    footer = _footer()
+
+    def reader(batches):
+        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
         def open_file(path: str):
             if path.startswith("file:"):
                 return pafs.LocalFileSystem().open_input_file("/" + path[len("file:"):].lstrip("/"))
@@ -130,8 +143,7 @@ def _footer_reader():
             for path in pdf["path"]:
                 try:
                     with open_file(path) as handle:
-                        schema = pq.read_schema(handle)
-                    schemas.append([{"name": f.name, "type": type_name(f.type)} for f in schema])
+                        schemas.append(footer(handle)[0])
                 except pa.ArrowInvalid:  # not Parquet, or cut short; other failures are retried
                     schemas.append(None)
             yield pd.DataFrame({"path": pdf["path"], "file_schema": schemas})
@@ -187,6 +199,48 @@ def stage_from_directory(spark: SparkSession, prefix: str, pattern: str = PARQUE
     return stage_from_listing(spark, directory_listing(spark, prefix), pattern)
 
 
+def _content_reader():
+    """A self-contained function that reads the footers of a batch of objects; null for what is no complete Parquet file."""
+    footer = _footer()
+
+    def reader(batches):
+        import io
+
+        import pandas as pd
+        import pyarrow as pa
+
+        for batch in batches:
+            found = []
+            for content in batch["content"]:
+                try:
+                    found.append(footer(io.BytesIO(content or b"")))
+                except (pa.ArrowInvalid, OSError):  # the bytes are in memory, so no error here passes by itself
+                    found.append((None, None))
+            yield pd.DataFrame({
+                "file_id": batch["file_id"], "found_schema": [schema for schema, _ in found],
+                "row_count": pd.array([count for _, count in found], dtype="Int64"),
+            })
+
+    return reader
+
+
+def audit_objects(files: DataFrame, objects: DataFrame, pattern: str = PARQUET_PATTERN) -> DataFrame:
+    """Each listed Parquet file against its bytes: ``path, readable, row_count, column_count, schema_matches``.
+
+    ``objects`` holds ``file_id`` and ``content``. A file that is cut short, empty or absent isn't readable and has nulls in the
+    other columns. ``schema_matches`` compares names and types, in order, with the listing's.
+    """
+    listed = files.filter(is_selected(pattern)).select("file_id", "path", "file_schema")
+    contents = objects.join(listed, "file_id", "left_semi").select("file_id", "content")
+    found = contents.mapInPandas(_content_reader(), f"file_id bigint, found_schema {_FILE_SCHEMA_TYPE}, row_count bigint")
+    readable = F.col("found_schema").isNotNull()
+    matches = F.when(readable, F.coalesce(F.col("found_schema") == F.col("file_schema"), F.lit(False)))
+    columns = F.when(readable, F.size("found_schema")).alias("column_count")
+    return listed.join(found, "file_id", "left").select(
+        "path", readable.alias("readable"), "row_count", columns, matches.alias("schema_matches")
+    )
+
+
 def missed_notifications(files: DataFrame, events: DataFrame, pattern: str = PARQUET_PATTERN) -> DataFrame:
     """Objects on which the listing and the notifications disagree: ``path, problem, last_event_time``.
 
