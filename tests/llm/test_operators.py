@@ -189,22 +189,44 @@ def test_source_mix_meets_its_targets(docs):
     assert sorted(map(str, found)) == sorted(map(str, mixing.mix_sources(docs).collect()))
 
 
-def test_license_notices_are_found_in_odd_places(spark):
-    texts = [f"{prose(i, 37 + i)}\n{notice}\n{prose(i + 50, 20)}" for i, notice in enumerate(licenses.NOTICES.values())]
-    docs = spark.createDataFrame([*enumerate([*texts, prose(3, 200), None, ""])], "doc_id long, text string")
-    found = {(r["doc_id"], r["license"]) for r in licenses.license_notices(docs).collect()}
-    assert found == set(enumerate(licenses.NOTICES))
+def licenses_found(spark, texts: list) -> set[tuple[int, str]]:
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    return {(r["doc_id"], r["license"]) for r in licenses.license_notices(docs).collect()}
+
 
+def test_every_notice_is_found_in_the_middle_of_a_text(spark):
+    texts = [f"{prose(i, 37 + i)}\n{notice}\n{prose(i + 50, 20)}" for i, (_, notice) in enumerate(licenses.NOTICES)]
+    found = licenses_found(spark, [*texts, prose(3, 200), None, "", f"{prose(4, 30_000)} {licenses.TEXTS[0][1]} {prose(5, 30_000)}"])
+    assert found == {*enumerate(name for name, _ in licenses.NOTICES), (len(texts) + 3, "MIT")}
 
-def test_standard_license_headers_are_found_in_code_comments(spark):
+
+def test_licenses_are_found_by_their_common_wordings(spark):
     gnu = """ * This program is free software: you can redistribute it and/or modify
  * it under the terms of the GNU %sGeneral Public License as published by
- * the Free Software Foundation, either version 3 of the License, or
+ * the Free Software Foundation, either version %s of the License, or
  * (at your option) any later version."""
-    texts = [gnu % "", gnu % "Lesser ", gnu % "Affero ", "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0."]
-    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
-    found = {(r["doc_id"], r["license"]) for r in licenses.license_notices(docs).collect()}
-    assert found == set(enumerate(["GPL-text", "LGPL-text", "AGPL-text", "MPL-2.0"]))
+    wordings = {
+        gnu % ("", 3): "GPL-3.0",
+        gnu % ("", 2): "GPL-2.0",
+        gnu % ("Lesser ", 2.1): "LGPL-2.1",
+        gnu % ("Affero ", 3): "AGPL-3.0",
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0.": "MPL-2.0",
+        "Licensed under the MIT license": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "licensed under the Apache License 2.0": "Apache-2.0",
+        "photo: CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+    }
+    harmless = ["We sat under the apache helicopter.", "a license to use the lamp", "under the terms of the treaty of 1815 they left"]
+    assert licenses_found(spark, [*wordings, *harmless]) == set(enumerate(wordings.values()))
+
+
+def test_licenses_are_found_after_small_changes(spark):
+    rng = random.Random(1)
+    changed = [(name, " ".join(rng.choice(WORDS) if rng.random() < 0.02 else w for w in text.split())) for name, text in licenses.TEXTS * 20]
+    found = licenses_found(spark, [f"{prose(i, i % 90)} {text} {prose(i, 20)}" for i, (_, text) in enumerate(changed)])
+    right = set(enumerate(name for name, _ in changed))
+    assert found <= right and len(found) >= 0.9 * len(right)
 
 
 def test_trees_learn_and_keep_their_constraints():
@@ -249,6 +271,7 @@ def test_url_rules_and_words(spark):
     cases = [
         ("http://a.shop.org/x", "org/", "allow"), ("https://shop.org/bad/1?x", "shop.org/bad/", "block"), ("http://my-casino.net/", None, "block"),
         ("http://free.net/a", None, "allow"), ("http://free-bets.net/a", None, "block"), ("http://essexcasinos.net/", None, "allow"),
+        ("http://a.net/p%6Frn/1", None, "block"), ("http://free.net/frees/free", None, "allow"), ("http://a.net/loan-poker", None, "block"),
         ("http://SHOP.ORG", None, "allow"), ("no address", None, "allow"), (None, None, "allow"),
     ]
     pages = spark.createDataFrame([(i, u) for i, (u, _, _) in enumerate(cases)], "page_id long, url string")

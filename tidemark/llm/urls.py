@@ -2,16 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words of hosts and paths that training data does without. One strict word rejects a page; soft
-# words are common in harmless addresses too and count only together.
-STRICT = ("adult", "casino", "escort", "hentai", "porn", "sex", "spam", "viagra", "xxx")
-SOFT = ("ads", "bet", "bets", "bonus", "cheap", "click", "dating", "deal", "deals", "free", "pills", "poker", "slots", "track", "win")
+# Words of hosts and paths that training data does without. One of them rejects a page.
+STRICT_WORDS = """
+    adultfriend adultvideo blackjack blowjob bookie bukkake camgirl camsex casino cialis creampie cumshot deepthroat
+    escort fetish gangbang hardcore hentai hookup incest keygen kamagra levitra livecam livesex masturbation milf
+    nsfw nude nudist onlyfans orgy payday phentermine porn porno pornhub pornstar roulette sex sexcam sexchat sexshop
+    sexy shemale slut spam sportsbook striptease swinger tramadol upskirt valium viagra voyeur warez webcamsex
+    whore xanax xxx xxxvideo
+""".split()
+# Words that harmless addresses have too, by weight. Different ones count together, up to ENOUGH.
+SOFT_WORDS = {
+    1.5: """
+        adult baccarat bingo cams cracked crypto dating erotic forex gambling jackpot keno loan lottery pharmacy pills poker
+        replica singles slots steroid torrent wager
+    """.split(),
+    1.0: """
+        ads affiliate amateur babe bet bonus cash cheap click clickbank coupon crack credit deal diet discount doorway
+        download earn free gift hot incredible income insurance investment lend luxury medication miracle money mortgage naked
+        outlet popup prescription prize profit promo rebate refinance reward rich serial sponsor spin spins supplement sweepstake
+        teen track traffic trial unlimited unlock vip weightloss wholesale win winner
+    """.split(),
+}
+ENOUGH = 2.0
+
+
+def with_plurals(words: Iterable[str]) -> dict[str, str]:
+    """Each word and its plural, with the word that they count as."""
+    return {form: word for word in words for form in (word, word + ("es" if word.endswith(("s", "x", "sh", "ch")) else "s"))}
+
+
+STRICT = with_plurals(STRICT_WORDS)
+SOFT = {form: (word, weight) for weight, words in SOFT_WORDS.items() for form, word in with_plurals(words).items()}
 
 
 def host_of(url: Column) -> Column:
@@ -40,36 +68,37 @@ def judge_urls(
     pages: DataFrame,
     rules: dict[str, str],
     strict: Iterable[str] = STRICT,
-    soft: Iterable[str] = SOFT,
-    most_soft: int = 1,
+    soft: Mapping[str, tuple[str, float]] = SOFT,
+    enough: float = ENOUGH,
 ) -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) to each ``page_id, url``.
 
     ``rules`` maps a host and path (``example.org/en/``) to its verdict; the longest that fits decides.
-    Without one, a host and path with a strict word, or with more than ``most_soft`` different soft words, is
-    blocked. Words stand between characters other than letters, in any case. A null url, or one
-    without ``://``, has an empty host and path and is allowed.
+    Without one, a host and path with a ``strict`` word is blocked, or with different ``soft`` words whose
+    weights reach ``enough``. ``soft`` maps each form to the word that it counts as and its weight. Words stand
+    between characters other than letters, in any case, percent-encoded or not. A null url, or one without
+    ``://``, has an empty host and path and is allowed. Repeated rows are judged one by one; an empty table gives none.
     """
     parted = {(r[: r.index("/")], r[r.index("/") :]): verdict for r, verdict in rules.items()}
     lengths = sorted({len(p) for _, p in parted})
-    words = dict.fromkeys(soft, False) | dict.fromkeys(strict, True)
+    words = dict(soft) | {word: (word, enough) for word in strict}
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
         terms = ahocorasick.Automaton()
-        for word, is_strict in words.items():
-            terms.add_word(word, (word, is_strict))
+        for form, (word, weight) in words.items():
+            terms.add_word(form, (len(form), word, weight))
         terms.make_automaton()
 
         def blocked(address: str) -> bool:
-            address, met = address.lower(), set()
-            for end, (word, is_strict) in terms.iter(address):
-                start = end - len(word) + 1
+            address, met = unquote(address).lower(), {}
+            for end, (length, word, weight) in terms.iter(address):
+                start = end - length + 1
                 if (start and address[start - 1].isalpha()) or address[end + 1 : end + 2].isalpha():
                     continue
-                met.add(word)
-                if is_strict or len(met) > most_soft:
+                met[word] = weight
+                if sum(met.values()) >= enough:
                     return True
             return False
 
