@@ -684,6 +684,17 @@ WITH d AS (SELECT DISTINCT {_ALL} FROM market_stats),
 later AS (SELECT d.*, e.last_updated AS later FROM d LEFT JOIN d e ON {_SAME_KEY} AND e.last_updated > coalesce(d.last_updated, {_OLDEST}))
 SELECT {_ALL}, min(later) AS valid_to, min(later) IS NULL AS is_current FROM later GROUP BY {_ALL}"""
 
+APPEND_IMPACT = f"""
+WITH {_stage_sql(False)},
+ordered AS (SELECT file_id, path, row_number() OVER (ORDER BY modified_at, path) AS place FROM staged_files
+            WHERE file_id IN (SELECT file_id FROM status WHERE selected AND errors = 0)),
+met AS (SELECT {_ALL}, 0 AS place FROM market_stats
+        UNION ALL SELECT {_ALL}, place FROM conformed JOIN (SELECT file_id, place FROM ordered) USING (file_id)),
+judged AS (SELECT place, min(place) OVER (PARTITION BY {_ALL}) < place AS same_row, min(place) OVER (PARTITION BY {_KEY}) < place AS same_key FROM met)
+SELECT path, count(judged.place) AS records, count(*) FILTER (same_row) AS repeats,
+       count(*) FILTER (NOT same_row AND same_key) AS revisions, count(*) FILTER (NOT same_key) AS additions
+FROM ordered LEFT JOIN judged USING (place) GROUP BY path"""
+
 # The listing has a schema exactly for complete files, and staged_rows holds their records.
 AUDIT_STAGE_OBJECTS = """
 SELECT path, file_schema IS NOT NULL AS readable, CASE WHEN file_schema IS NOT NULL THEN coalesce(n, 0) END AS row_count,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import tables, versions
-from tidemark.operators import clean, load, markets, models, profile, quality, summaries
+from tidemark.operators import clean, impact, load, markets, models, profile, quality, summaries
 from tidemark.plans import guard, refresh, transform
 from tidemark.schemas import FEED_COLUMNS, PERIOD_COLUMNS, TABLE_COLUMNS, TYPED_FEED_SCHEMA
 from tidemark.session import new_run_dir, read_table, unique_name
@@ -494,6 +494,11 @@ def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def append_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loadable staged file: records that repeat rows of the table, revise known observations or are new to it."""
+    return impact.append_impact(spark, stage_from_tables(spark, tables_dir), _stats(spark, tables_dir), new_run_dir(spark, "impact"))
+
+
 def duplicate_staged_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged Parquet files that repeat an earlier file's records under a new name."""
     return load.duplicate_staged_files(stage_from_tables(spark, tables_dir))
