@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,21 @@ def test_repeated_words_are_cut_as_by_brute_force(docs, most):
     assert sorted(((r["doc"]["doc_id"], r["kept"]) for r in found), key=str) == sorted(want, key=str)
 
 
+def test_suffix_arrays_find_repeated_strings_of_words(monkeypatch):
+    rng, sorted_texts = random.Random(5), []
+    monkeypatch.setattr(repeats, "suffix_array", lambda text: sorted_texts.append(text) or suffixes.suffix_array(text))
+    for _ in range(50):
+        runs = [[rng.randint(1, 3) << 60 for _ in range(rng.randint(4, 12))] for _ in range(6)]
+        copies = [rng.choice((1, 1, 1, 2)) for _ in runs]
+        texts = pa.array([np.array(r, np.uint64).tobytes() for r in runs], pa.binary())
+        shard = pa.table({"anchor": range(6), "whole": range(6), "copies": copies, "bytes": texts})
+        found = {(r["anchor"], r["first"] + i) for r in repeats._compare(4, in_words=True)(shard).to_pylist() for i in range(r["strings"])}
+        strings = {(i, at): tuple(r[at : at + 4]) for i, r in enumerate(runs) for at in range(len(r) - 3)}
+        times = collections.Counter(s for (i, _), s in strings.items() for _ in range(copies[i]))
+        assert found == {place for place, s in strings.items() if times[s] > 1}
+    assert len(sorted_texts) == 50
+
+
 def test_the_corpus_loses_repeated_passages_of_over_50_words(spark):
     passages = {n: prose(n, n) for n in (50, 51)}
     texts = [f"{prose(200 + 2 * n + i, 40)} start{i} {passages[n]} end{i}" for n in passages for i in range(2)]
